@@ -1,0 +1,20 @@
+"""Small planning helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup table may have to be broadcast on purpose. Above it the
+# join stays a shuffle join and adaptive execution decides from runtime sizes.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+
+    The check runs a count, which is cheap for the lookup tables this is used on
+    (battery lists, frequent itemsets, rules) and proves the bound instead of assuming it.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
