@@ -16,9 +16,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _has_backslash(r: Column) -> Column:
+    # Every delimiter starts with a backslash; text without one needs no regex split.
+    return r.contains("\\")
+
+
 def result_value(result: Column | str) -> Column:
     """The value line: the text before the first delimiter, or all of it."""
-    return F.split(_col(result), P.DELIMITER, 2).getItem(0)
+    r = _col(result)
+    return F.when(~_has_backslash(r), r).otherwise(F.split(r, P.DELIMITER, 2).getItem(0))
 
 
 def result_group(result: Column | str) -> Column:
@@ -32,7 +38,7 @@ def result_group(result: Column | str) -> Column:
     no_comment = tail.isNull() | (F.regexp_replace(tail, P.DELIMITER, "") == F.lit(""))
     return (
         F.when(r.isNull(), F.lit(None).cast("string"))
-        .when(no_comment, F.lit(P.RESULT_ONLY))
+        .when(~_has_backslash(r) | no_comment, F.lit(P.RESULT_ONLY))
         .otherwise(F.lit(P.RESULT_WITH_COMMENT))
     )
 
@@ -43,11 +49,13 @@ def result_comment(result: Column | str) -> Column:
     Null when no non-empty line follows the value. Empty lines between comment lines are
     kept, and any delimiter spelling (`\\xbr\\`) is rewritten as `\\.br\\`.
     """
-    pieces = F.split(_col(result), P.DELIMITER, -1)
+    r = _col(result)
+    pieces = F.split(r, P.DELIMITER, -1)
     from_end = F.array_position(F.reverse(F.transform(pieces, lambda x: x != F.lit(""))), True)
     last = F.when(from_end > 0, F.size(pieces) - from_end + 1).otherwise(F.lit(0))
     return F.when(
-        last > 1, F.array_join(F.slice(pieces, F.lit(2), (last - 1).cast("int")), P.JOIN_TEXT)
+        _has_backslash(r) & (last > 1),
+        F.array_join(F.slice(pieces, F.lit(2), (last - 1).cast("int")), P.JOIN_TEXT),
     )
 
 
@@ -98,12 +106,15 @@ def keyword_flags(text: Column | str) -> dict[str, Column]:
     look at word starts.
     """
     low = F.lower(_col(text))
+    # Substring tests first: every negation word contains "no" or is "undetect...", and
+    # a polarity word contains "pos" or "neg"; only such texts reach the regex.
+    maybe_negated = low.contains("no") | low.contains("undetect")
     return {
         "present": low.contains(P.PRESENT),
         "detect": low.contains(P.DETECT),
-        "negated": low.rlike(P.NEGATION),
-        "pos": low.rlike(P.POSITIVE),
-        "neg": low.rlike(P.NEGATIVE),
+        "negated": maybe_negated & low.rlike(P.NEGATION),
+        "pos": low.contains("pos") & low.rlike(P.POSITIVE),
+        "neg": low.contains("neg") & low.rlike(P.NEGATIVE),
     }
 
 
