@@ -21,7 +21,11 @@ is the set of frequent itemsets of one level; it is broadcast only after its row
 checked, otherwise the join stays a shuffle join. Each level is written to the reliable
 checkpoint folder, which cuts the lineage between levels.
 
-`method="fpgrowth"` runs Spark ML's FP-growth instead, for one group only.
+When the pruned patterns are small, step 3 is replaced by counting every subset of every
+pattern in a single aggregation (the subsets are bit masks over the pattern's items).
+The choice follows the exact number of subsets that would be emitted, so both ways give
+the complete result. `method="fpgrowth"` runs Spark ML's FP-growth instead, for one
+group only.
 """
 
 from __future__ import annotations
@@ -38,6 +42,10 @@ from labsift.session import ensure_checkpoint_dir
 
 _ALL = "_all"
 
+# Most subset rows the one-aggregation counter may emit in one run; above it the
+# level-wise miner runs instead, whose work follows the frequent itemsets only.
+SUBSET_BUDGET = 50_000_000
+
 
 def check_support(min_support: float) -> float:
     s = float(min_support)
@@ -81,6 +89,7 @@ def frequent_itemsets(
     method: str = "auto",
     num_partitions: int | None = None,
     storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    subset_budget: int = SUBSET_BUDGET,
 ) -> DataFrame:
     """Frequent itemsets of every size, per group: (group..., items, freq, support).
 
@@ -88,37 +97,41 @@ def frequent_itemsets(
     given, supplies the group sizes (group..., n_baskets); by default they are counted
     from the baskets. The result is persisted; call `unpersist()` when done.
 
-    `method`: "fpgrowth" (Spark ML, one group), "levelwise" (any grouping), or "auto",
-    which takes FP-growth for one group and the level-wise miner for groups.
+    `method`:
+    - "subsets": count every subset of every pruned pattern in one aggregation;
+    - "levelwise": extend frequent itemsets one item per level;
+    - "fpgrowth": Spark ML's FP-growth (one group only);
+    - "auto": FP-growth for one group; for groups, "subsets" when the exact number of
+      subsets it would emit is within `subset_budget`, else "levelwise". All give the
+      same, complete result.
     """
     min_support = check_support(min_support)
     g = list(group_cols or [])
-    if method == "auto":
-        method = "levelwise" if g else "fpgrowth"
+    if method not in ("auto", "subsets", "levelwise", "fpgrowth"):
+        raise ValueError(f"unknown method {method!r}")
+    if method == "auto" and not g:
+        method = "fpgrowth"
     if method == "fpgrowth":
         if g:
-            raise ValueError("fpgrowth mines one group; use the level-wise method for groups")
+            raise ValueError("fpgrowth mines one group; use another method for groups")
         n = None
         if totals is not None:
             n = totals.agg(F.sum("n_baskets")).first()[0]
         return _fpgrowth(baskets_df, min_support, num_partitions, storage, n)
-    if method != "levelwise":
-        raise ValueError(f"unknown method {method!r}")
 
-    spark = baskets_df.sparkSession
     keyed = baskets_df if g else baskets_df.withColumn(_ALL, F.lit(0))
     keys = g or [_ALL]
 
+    patterns = basket_patterns(keyed, keys).persist(storage)
     if totals is None:
-        totals = group_totals(keyed, keys)
+        # Group sizes from the patterns: one pass over the baskets serves both.
+        totals = patterns.groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("n_baskets"))
     elif not g:
         totals = totals.withColumn(_ALL, F.lit(0))
     limits = _with_threshold(totals.select(*keys, "n_baskets"), min_support).persist(storage)
     n_groups = limits.count()
     lim_side = F.broadcast(limits) if n_groups <= BROADCAST_ROW_LIMIT else limits
 
-    patterns = basket_patterns(keyed, keys).persist(storage)
-
     # Level 1: item counts, then patterns reduced to their frequent items.
     singles = (
         patterns.select(*keys, F.explode("items").alias("item"), "weight")
@@ -129,9 +142,8 @@ def frequent_itemsets(
         .select(*keys, F.array("item").alias("items"), F.col("freq").cast("bigint").alias("freq"))
         .persist(storage)
     )
-    n_single = singles.count()
     levels = [singles]
-    if n_single:
+    if singles.count():
         vocab = singles.groupBy(*keys).agg(F.collect_set(F.col("items")[0]).alias("_vocab"))
         vocab_side = F.broadcast(vocab) if n_groups <= BROADCAST_ROW_LIMIT else vocab
         pruned = (
@@ -140,21 +152,75 @@ def frequent_itemsets(
             .where(F.size("items") >= 2)
             .groupBy(*keys, "items")
             .agg(F.sum("weight").alias("weight"))
+            .persist(storage)
         )
-        occ = pruned.select(
-            *keys, "weight", F.posexplode("items").alias("pos", "item"), F.col("items").alias("_all_items")
-        ).select(
-            *keys,
-            "weight",
-            F.array("item").alias("itemset"),
-            F.slice("_all_items", (F.col("pos") + 2).cast("int"), (F.size("_all_items") - F.col("pos") - 1).cast("int")).alias("rest"),
-        ).where(F.size("rest") > 0)
-        occ = _cut(occ)
-    else:
-        occ = None
+        chosen = method
+        if method == "auto":
+            # Subsets of two or more items per pattern: 2^m - m - 1.
+            emitted = pruned.agg(
+                F.sum(F.pow(F.lit(2.0), F.size("items")) - F.size("items") - 1)
+            ).first()[0]
+            chosen = "subsets" if (emitted or 0) <= subset_budget else "levelwise"
+        if chosen == "subsets":
+            levels.append(_count_subsets(pruned, keys, lim_side, storage))
+        else:
+            levels.extend(_levelwise(pruned, keys, lim_side, storage))
+        pruned.unpersist()
     patterns.unpersist()
 
-    while occ is not None:
+    union = levels[0]
+    for lv in levels[1:]:
+        union = union.unionByName(lv)
+    result = union.join(lim_side, keys).select(
+        *g,
+        "items",
+        "freq",
+        (F.col("freq").cast("double") / F.col("n_baskets").cast("double")).alias("support"),
+    )
+    result = result.persist(storage)
+    result.count()
+    for lv in levels:
+        lv.unpersist()
+    limits.unpersist()
+    return result
+
+
+def _count_subsets(pruned: DataFrame, keys: list[str], lim_side: DataFrame, storage: StorageLevel) -> DataFrame:
+    """Frequent itemsets of two or more items, by counting every subset of every pruned
+    pattern: each subset is a bit mask over the pattern's items, the counts are one
+    aggregation (partial in every task), and the threshold is applied per group."""
+    one = F.lit(1).cast("bigint")
+    masks = F.sequence(one, F.call_function("shiftleft", one, F.size("items")) - one)
+    subsets = pruned.select(*keys, "items", "weight", F.explode(masks).alias("_mask")).select(
+        *keys,
+        "weight",
+        F.filter("items", lambda x, i: F.call_function("shiftright", F.col("_mask"), i).bitwiseAND(1) == 1).alias("items"),
+    ).where(F.size("items") >= 2)
+    found = (
+        subsets.groupBy(*keys, "items")
+        .agg(F.sum("weight").alias("freq"))
+        .join(lim_side, keys)
+        .where(F.col("freq") >= F.col("min_freq"))
+        .select(*keys, "items", F.col("freq").cast("bigint").alias("freq"))
+        .persist(storage)
+    )
+    found.count()
+    return found
+
+
+def _levelwise(pruned: DataFrame, keys: list[str], lim_side: DataFrame, storage: StorageLevel) -> list[DataFrame]:
+    """Frequent itemsets of two or more items, one size per level (see module notes)."""
+    occ = pruned.select(
+        *keys, "weight", F.posexplode("items").alias("pos", "item"), F.col("items").alias("_all_items")
+    ).select(
+        *keys,
+        "weight",
+        F.array("item").alias("itemset"),
+        F.slice("_all_items", (F.col("pos") + 2).cast("int"), (F.size("_all_items") - F.col("pos") - 1).cast("int")).alias("rest"),
+    ).where(F.size("rest") > 0)
+    occ = _cut(occ)
+    levels = []
+    while True:
         ext = occ.select(*keys, "weight", "itemset", "rest", F.posexplode("rest").alias("pos", "x")).select(
             *keys,
             "weight",
@@ -173,9 +239,9 @@ def frequent_itemsets(
         if n_level == 0:
             ext.unpersist()
             level.unpersist()
-            break
+            return levels
         levels.append(level)
-        kept = _cut(
+        occ = _cut(
             _semi(
                 ext.where(F.size("rest") > 0),
                 level.select(*keys, F.col("items").alias("itemset")),
@@ -184,23 +250,6 @@ def frequent_itemsets(
             )
         )
         ext.unpersist()
-        occ = kept
-
-    union = levels[0]
-    for lv in levels[1:]:
-        union = union.unionByName(lv)
-    result = union.join(lim_side, keys).select(
-        *g,
-        "items",
-        "freq",
-        (F.col("freq").cast("double") / F.col("n_baskets").cast("double")).alias("support"),
-    )
-    result = result.persist(storage)
-    result.count()
-    for lv in levels:
-        lv.unpersist()
-    limits.unpersist()
-    return result
 
 
 def _fpgrowth(
