@@ -4,10 +4,11 @@ A basket is keyed by patient and exact order time (order numbers are ignored, so
 placed together merge). Each row contributes one item, its battery name or its test
 name, and a basket holds its distinct items in ascending order.
 
-Scale notes. Basket building is one shuffle on the basket key. `collect_set` aggregates
-partially in every map task, so a hot key (one patient-time holding a large share of the
-rows) reaches its reducer as at most one small set per task, and a set is bounded by the
-item vocabulary (battery and test names), which does not grow with the data. Statistics
+Scale notes. Basket building first removes repeated (key, item) rows with a hash
+aggregate that runs partially in every map task, so a hot key (one patient-time holding
+a large share of the rows) reaches the shuffle as at most one row per item and task; a
+basket's items are bounded by the item vocabulary (battery and test names), which does
+not grow with the data. Statistics
 over baskets first collapse identical baskets into weighted patterns, again with partial
 aggregation, so a pattern shared by a third of all baskets is summed map-side.
 """
@@ -89,9 +90,18 @@ def listed_exclusion_items(lab: DataFrame, battery_lists: DataFrame, key: list[s
 
 
 def baskets_from_items(items: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per key with its ascending distinct items."""
+    """One row per key with its ascending distinct items.
+
+    Repeated (key, item) rows are removed first by a hash aggregate that runs partially
+    in every map task; the list per key is then built from distinct rows only.
+    """
     cols = key or BASKET_KEY
-    return items.groupBy(*cols).agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return (
+        items.select(*cols, "item")
+        .distinct()
+        .groupBy(*cols)
+        .agg(F.array_sort(F.collect_list("item")).alias("items"))
+    )
 
 
 def baskets(

@@ -90,12 +90,14 @@ def frequent_itemsets(
     num_partitions: int | None = None,
     storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
     subset_budget: int = SUBSET_BUDGET,
+    n_baskets: int | None = None,
 ) -> DataFrame:
     """Frequent itemsets of every size, per group: (group..., items, freq, support).
 
     `baskets_df` holds the group columns and `items` (distinct, ascending). `totals`, if
-    given, supplies the group sizes (group..., n_baskets); by default they are counted
-    from the baskets. The result is persisted; call `unpersist()` when done.
+    given, supplies the group sizes (group..., n_baskets); for one group `n_baskets` may
+    be given instead. By default sizes are counted from the baskets. The result is
+    persisted; call `unpersist()` when done.
 
     `method`:
     - "subsets": count every subset of every pruned pattern in one aggregation;
@@ -114,13 +116,15 @@ def frequent_itemsets(
     if method == "fpgrowth":
         if g:
             raise ValueError("fpgrowth mines one group; use another method for groups")
-        n = None
-        if totals is not None:
+        n = n_baskets
+        if n is None and totals is not None:
             n = totals.agg(F.sum("n_baskets")).first()[0]
         return _fpgrowth(baskets_df, min_support, num_partitions, storage, n)
 
     keyed = baskets_df if g else baskets_df.withColumn(_ALL, F.lit(0))
     keys = g or [_ALL]
+    if totals is None and n_baskets is not None and not g:
+        totals = keyed.sparkSession.createDataFrame([(int(n_baskets),)], "n_baskets bigint")
 
     patterns = basket_patterns(keyed, keys).persist(storage)
     if totals is None:
@@ -128,9 +132,11 @@ def frequent_itemsets(
         totals = patterns.groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("n_baskets"))
     elif not g:
         totals = totals.withColumn(_ALL, F.lit(0))
+    # One row per group. Joins against it, and against the per-group vocabulary below,
+    # are left to Spark's size-based choice: adaptive execution broadcasts them from
+    # their measured size and keeps a shuffle join beyond the threshold.
     limits = _with_threshold(totals.select(*keys, "n_baskets"), min_support).persist(storage)
-    n_groups = limits.count()
-    lim_side = F.broadcast(limits) if n_groups <= BROADCAST_ROW_LIMIT else limits
+    lim_side = limits
 
     # Level 1: item counts, then patterns reduced to their frequent items.
     singles = (
@@ -143,29 +149,28 @@ def frequent_itemsets(
         .persist(storage)
     )
     levels = [singles]
-    if singles.count():
-        vocab = singles.groupBy(*keys).agg(F.collect_set(F.col("items")[0]).alias("_vocab"))
-        vocab_side = F.broadcast(vocab) if n_groups <= BROADCAST_ROW_LIMIT else vocab
-        pruned = (
-            patterns.join(vocab_side, keys)
-            .select(*keys, F.filter("items", lambda x: F.array_contains("_vocab", x)).alias("items"), "weight")
-            .where(F.size("items") >= 2)
-            .groupBy(*keys, "items")
-            .agg(F.sum("weight").alias("weight"))
-            .persist(storage)
-        )
-        chosen = method
-        if method == "auto":
-            # Subsets of two or more items per pattern: 2^m - m - 1.
-            emitted = pruned.agg(
-                F.sum(F.pow(F.lit(2.0), F.size("items")) - F.size("items") - 1)
-            ).first()[0]
-            chosen = "subsets" if (emitted or 0) <= subset_budget else "levelwise"
-        if chosen == "subsets":
-            levels.append(_count_subsets(pruned, keys, lim_side, storage))
-        else:
-            levels.extend(_levelwise(pruned, keys, lim_side, storage))
-        pruned.unpersist()
+    vocab = singles.groupBy(*keys).agg(F.collect_set(F.col("items")[0]).alias("_vocab"))
+    vocab_side = vocab
+    pruned = (
+        patterns.join(vocab_side, keys)
+        .select(*keys, F.filter("items", lambda x: F.array_contains("_vocab", x)).alias("items"), "weight")
+        .where(F.size("items") >= 2)
+        .groupBy(*keys, "items")
+        .agg(F.sum("weight").alias("weight"))
+        .persist(storage)
+    )
+    chosen = method
+    if method == "auto":
+        # Subsets of two or more items per pattern: 2^m - m - 1.
+        emitted = pruned.agg(
+            F.sum(F.pow(F.lit(2.0), F.size("items")) - F.size("items") - 1)
+        ).first()[0]
+        chosen = "subsets" if (emitted or 0) <= subset_budget else "levelwise"
+    if chosen == "subsets":
+        levels.append(_count_subsets(pruned, keys, lim_side, storage))
+    else:
+        levels.extend(_levelwise(pruned, keys, lim_side, storage))
+    pruned.unpersist()
     patterns.unpersist()
 
     union = levels[0]
@@ -202,9 +207,7 @@ def _count_subsets(pruned: DataFrame, keys: list[str], lim_side: DataFrame, stor
         .join(lim_side, keys)
         .where(F.col("freq") >= F.col("min_freq"))
         .select(*keys, "items", F.col("freq").cast("bigint").alias("freq"))
-        .persist(storage)
     )
-    found.count()
     return found
 
 
@@ -261,11 +264,16 @@ def _fpgrowth(
     double precision, the same as the level-wise miner's."""
     from pyspark.ml.fpm import FPGrowth
 
-    data = baskets_df.select("items").persist(storage)
+    data = baskets_df.select("items")
+    owned = baskets_df.storageLevel == StorageLevel.NONE
+    if owned:
+        # FP-growth reads its input several times; build the baskets once.
+        data = data.persist(storage)
     if n is None:
         n = data.count()
     if not n:
-        data.unpersist()
+        if owned:
+            data.unpersist()
         spark = baskets_df.sparkSession
         return spark.createDataFrame([], "items array<string>, freq bigint, support double")
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
@@ -278,7 +286,8 @@ def _fpgrowth(
         (F.col("freq").cast("double") / F.lit(float(n))).alias("support"),
     ).persist(storage)
     result.count()
-    data.unpersist()
+    if owned:
+        data.unpersist()
     return result
 
 

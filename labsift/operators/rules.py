@@ -15,9 +15,11 @@ All are computed in doubles in the order written. Every consequent is a single i
 The plan: each itemset of two or more items is exploded into its candidates (one per
 item, a narrow step); the antecedent's count is attached by an equi-join on the sorted
 antecedent array, the confidence test runs right after that join, and the consequent's
-count comes from the single-item itemsets, which are bounded by the item vocabulary and
-broadcast after a size check. Candidates whose antecedent or consequent is not in the
-itemset table are dropped by the inner joins.
+count comes from the single-item itemsets, which are bounded by the item vocabulary.
+Candidates whose antecedent or consequent is not in the itemset table are dropped by the
+inner joins. Join strategies are Spark's: the lookup
+sides are persisted or small, so their measured size decides a broadcast, and adaptive
+execution keeps a shuffle join when they are not small.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labsift.operators.util import BROADCAST_ROW_LIMIT, broadcast_if_small
+from labsift.operators.util import broadcast_if_small
 
 MEASURES_ALL = ("support", "confidence", "lift", "raw_lift", "conviction", "conviction_standard")
 _ALL = "_all"
@@ -46,6 +48,18 @@ def check_basket_count(n_baskets: int) -> int:
     return int(n_baskets)
 
 
+def check_group_totals(totals: DataFrame) -> DataFrame:
+    """Fail when a supplied group size is below 1; returns the totals unchanged.
+
+    Sizes counted from baskets are at least 1 by construction; sizes read from another
+    table (such as exported mining runs) are checked with one small aggregate.
+    """
+    bad = totals.where(F.col("n_baskets") < 1).limit(1).count()
+    if bad:
+        raise ValueError("every group needs a basket count of at least 1")
+    return totals
+
+
 def normalize_itemsets(itemsets: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Itemsets as sets: items sorted, and rows naming one set merged into one.
 
@@ -106,16 +120,13 @@ def association_rules(
         singles = itemsets.where(F.size("items") == 1).select(
             *g, F.col("items").alias("consequent"), F.col("freq").alias("freq_consequent")
         )
-        rules = rules.join(broadcast_if_small(singles), g + ["consequent"])
+        rules = rules.join(singles, g + ["consequent"])
     if needs_n:
         if n_baskets is not None:
             rules = rules.withColumn("n_baskets", F.lit(int(n_baskets)).cast("bigint"))
         else:
             tot = totals.select(*g, F.col("n_baskets").cast("bigint"))
-            bad = tot.where(F.col("n_baskets") < 1).limit(1).count()
-            if bad:
-                raise ValueError("every group needs a basket count of at least 1")
-            rules = rules.join(broadcast_if_small(tot, BROADCAST_ROW_LIMIT), g)
+            rules = rules.join(tot, g)
 
     u = F.col("freq_union").cast("double")
     a = F.col("freq_antecedent").cast("double")

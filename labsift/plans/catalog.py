@@ -256,9 +256,13 @@ def top_rules_by_lift(spark: SparkSession, folder: str, k: int = TOP_K) -> DataF
 
 
 def test_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    rows = lab(spark, folder)
-    rules = rules_measures(spark, folder)
-    return RU.recommendations(B.baskets(rows), rules, BASKET_KEY)
+    b = B.baskets(lab(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    n = b.count()
+    if n == 0:
+        return b.withColumn("recommended", F.array().cast("array<string>"))
+    sets = M.frequent_itemsets(b, MIN_SUPPORT, n_baskets=n)
+    rules = RU.rules_with_measures(sets, n_baskets=n, min_confidence=MIN_CONFIDENCE)
+    return RU.recommendations(b, rules, BASKET_KEY)
 
 
 def rules_allow_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,7 +270,7 @@ def rules_allow_list(spark: SparkSession, folder: str) -> DataFrame:
     n = b.count()
     if n == 0:
         return spark.createDataFrame([], ST.RULE_SCHEMA)
-    sets = M.frequent_itemsets(b, MIN_SUPPORT, totals=spark.createDataFrame([(n,)], "n_baskets bigint"))
+    sets = M.frequent_itemsets(b, MIN_SUPPORT, n_baskets=n)
     return RU.rules_with_measures(sets, n_baskets=n, min_confidence=MIN_CONFIDENCE)
 
 
@@ -291,7 +295,7 @@ def _supplied(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rules_from_supplied_itemsets(spark: SparkSession, folder: str) -> DataFrame:
-    runs = table(spark, folder, "mining_runs").select("run_id", F.col("n_baskets").cast("bigint"))
+    runs = RU.check_group_totals(table(spark, folder, "mining_runs").select("run_id", F.col("n_baskets").cast("bigint")))
     return RU.rules_with_measures(_supplied(spark, folder), min_confidence=MIN_CONFIDENCE, group_cols=["run_id"], totals=runs)
 
 

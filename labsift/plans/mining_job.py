@@ -51,7 +51,7 @@ def mine_rules(
             "freq_consequent bigint, support double, confidence double, lift double, conviction double",
         )
         return empty_sets, empty_rules, 0
-    sets = frequent_itemsets(b, min_support, totals=b.sparkSession.createDataFrame([(n,)], "n_baskets bigint"))
+    sets = frequent_itemsets(b, min_support, n_baskets=n)
     b.unpersist()
     rules = rules_with_measures(sets, n_baskets=n, min_confidence=min_confidence)
     return sets, rules, n

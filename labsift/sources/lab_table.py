@@ -77,6 +77,26 @@ def jdbc_options(
     return opts
 
 
+def jdbc_source(
+    url: str,
+    table_prefix: str = "",
+    user: str | None = None,
+    password: str | None = None,
+    driver: str | None = None,
+    partition_column: str | None = None,
+    lower_bound: str | int | None = None,
+    upper_bound: str | int | None = None,
+    num_partitions: int | None = None,
+    fetch_size: int | None = None,
+) -> LabSource:
+    """A database source whose data set `x` is the table `{table_prefix}x`."""
+    opts = jdbc_options(
+        url, "", user, password, driver, partition_column, lower_bound, upper_bound, num_partitions, fetch_size
+    )
+    opts.pop("dbtable")
+    return LabSource(kind="jdbc", location=url, table_prefix=table_prefix, options=opts)
+
+
 def read_table(spark: SparkSession, source: LabSource, dataset: str) -> DataFrame:
     """Any table of a source, as stored."""
     if source.kind == "jdbc":

@@ -166,7 +166,7 @@ def rules_refresh_stream(
         n = stored.count()
         if n == 0:
             return
-        sets = frequent_itemsets(stored, min_support, totals=spark.createDataFrame([(n,)], "n_baskets bigint"))
+        sets = frequent_itemsets(stored, min_support, n_baskets=n)
         rules_with_measures(sets, n_baskets=n, min_confidence=min_confidence).coalesce(1).write.mode(
             "overwrite"
         ).parquet(output)

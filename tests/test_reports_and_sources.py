@@ -12,7 +12,7 @@ from labsift.plans.landing import land_lab_results
 from labsift.plans.tables import lab
 from labsift.schema import SchemaError
 from labsift.sinks import reports as REP
-from labsift.sources.lab_table import LabSource, jdbc_options, read_lab_table, results_for_test
+from labsift.sources.lab_table import LabSource, jdbc_options, jdbc_source, read_lab_table, results_for_test
 
 
 def test_itemset_and_rule_reports_round_trip(spark, data_dir, tmp_path):
@@ -69,8 +69,10 @@ def test_jdbc_options_split_the_read():
     assert opts["dbtable"] == "dbo.LabTest10k"
     with pytest.raises(ValueError):
         jdbc_options("jdbc:x://h/db", "t", partition_column="a", num_partitions=4)
-    source = LabSource(kind="jdbc", location="jdbc:x://h/db", table_prefix="dbo.LabTest", options={"user": "u"})
+    source = jdbc_source("jdbc:x://h/db", "dbo.LabTest", user="u", password="p",
+                         partition_column="Order_Number", lower_bound=0, upper_bound=10**12, num_partitions=8)
     assert source.table_ref("10k") == "dbo.LabTest10k"
+    assert source.options["numPartitions"] == "8" and "dbtable" not in source.options
 
 
 def test_test_filter_reaches_the_scan(spark, data_dir):

@@ -76,7 +76,7 @@ def test_run_with_no_baskets_is_rejected(spark):
     sets = spark.createDataFrame([(1, ["a", "b"], 4), (1, ["a"], 4), (1, ["b"], 4)], "run_id bigint, items array<string>, freq bigint")
     totals = spark.createDataFrame([(1, 0)], "run_id bigint, n_baskets bigint")
     with pytest.raises(ValueError):
-        RU.rules_with_measures(sets, group_cols=["run_id"], totals=totals)
+        RU.check_group_totals(totals)
 
 
 def test_cross_check_with_spark_ml_rules(spark, data_dir):
