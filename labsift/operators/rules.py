@@ -29,8 +29,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labsift.operators.util import broadcast_if_small
-
 MEASURES_ALL = ("support", "confidence", "lift", "raw_lift", "conviction", "conviction_standard")
 _ALL = "_all"
 
@@ -204,14 +202,15 @@ def recommendations(baskets_df: DataFrame, rules: DataFrame, key: list[str]) ->
     already holds (ascending, empty when none).
 
     Rules are matched per distinct basket pattern: each pattern's items meet the rules
-    whose first antecedent item they contain (an equi-join with the broadcast, size-checked
-    rule table), containment of the rest is checked on the arrays, and the result is
-    joined back to the baskets by pattern.
+    whose first antecedent item they contain (an equi-join on that item; the rule table is
+    small, so adaptive execution broadcasts it from its measured size), containment of
+    the rest is checked on the arrays, and the result is joined back to the baskets by
+    pattern. A pattern shared by many baskets is one key of that last join; adaptive
+    execution splits such a skewed partition of the basket side.
     """
     rule_side = rules.select(
         F.col("antecedent")[0].alias("_first"), "antecedent", F.col("consequent")[0].alias("_rec")
     ).distinct()
-    rule_side = broadcast_if_small(rule_side)
     patterns = baskets_df.select("items").distinct()
     hits = (
         patterns.select("items", F.explode("items").alias("_first"))

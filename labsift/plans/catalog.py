@@ -214,9 +214,14 @@ def sampled_frequent_itemsets(
     )
 
 
+def _monthly_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets with the month of their order time. The month is a function of the basket
+    key, so the baskets are built once by patient and time and the month added after."""
+    return B.baskets(lab(spark, folder)).withColumn("month", B.order_month())
+
+
 def frequent_itemsets_by_month(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT) -> DataFrame:
-    rows = lab(spark, folder).withColumn("month", B.order_month())
-    return M.frequent_itemsets(_grouped_baskets(rows, "month"), min_support, group_cols=["month"])
+    return M.frequent_itemsets(_monthly_baskets(spark, folder), min_support, group_cols=["month"])
 
 
 def _mined(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
@@ -274,20 +279,21 @@ def rules_allow_list(spark: SparkSession, folder: str) -> DataFrame:
     return RU.rules_with_measures(sets, n_baskets=n, min_confidence=MIN_CONFIDENCE)
 
 
-def _grouped_rules(rows: DataFrame, group: str) -> DataFrame:
-    b = _grouped_baskets(rows, group).persist(StorageLevel.MEMORY_AND_DISK)
+def _grouped_rules(b: DataFrame, group: str) -> DataFrame:
+    b = b.persist(StorageLevel.MEMORY_AND_DISK)
     totals = M.group_totals(b, [group])
     sets = M.frequent_itemsets(b, MIN_SUPPORT, group_cols=[group], totals=totals)
     return RU.rules_with_measures(sets, min_confidence=MIN_CONFIDENCE, group_cols=[group], totals=totals)
 
 
 def rules_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return _grouped_rules(lab(spark, folder).withColumn("month", B.order_month()), "month")
+    return _grouped_rules(_monthly_baskets(spark, folder), "month")
 
 
 def rules_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """A basket's rows may come from several labs, so sites key the baskets themselves."""
     rows = lab(spark, folder).where(F.col(LAB_CODE).isNotNull()).withColumn("site", F.col(LAB_CODE))
-    return _grouped_rules(rows, "site")
+    return _grouped_rules(_grouped_baskets(rows, "site"), "site")
 
 
 def _supplied(spark: SparkSession, folder: str) -> DataFrame:
