@@ -21,10 +21,10 @@ is the set of frequent itemsets of one level; it is broadcast only after its row
 checked, otherwise the join stays a shuffle join. Each level is written to the reliable
 checkpoint folder, which cuts the lineage between levels.
 
-When the pruned patterns are small, step 3 is replaced by counting every subset of every
-pattern in a single aggregation (the subsets are bit masks over the pattern's items).
-The choice follows the exact number of subsets that would be emitted, so both ways give
-the complete result. `method="fpgrowth"` runs Spark ML's FP-growth instead, for one
+When the patterns are small, steps 2 and 3 are replaced by counting every subset of every
+pattern in a single aggregation (the subsets are bit masks over the pattern's items),
+before or after pruning. The choice follows the exact number of subsets that would be
+emitted and the largest pattern, so every way gives the complete result. `method="fpgrowth"` runs Spark ML's FP-growth instead, for one
 group only.
 """
 
@@ -45,6 +45,8 @@ _ALL = "_all"
 # Most subset rows the one-aggregation counter may emit in one run; above it the
 # level-wise miner runs instead, whose work follows the frequent itemsets only.
 SUBSET_BUDGET = 50_000_000
+# Largest pattern whose subsets are enumerated as one row's bit masks (2^20 masks).
+MAX_SUBSET_ITEMS = 20
 
 
 def check_support(min_support: float) -> float:
@@ -103,9 +105,10 @@ def frequent_itemsets(
     - "subsets": count every subset of every pruned pattern in one aggregation;
     - "levelwise": extend frequent itemsets one item per level;
     - "fpgrowth": Spark ML's FP-growth (one group only);
-    - "auto": FP-growth for one group; for groups, "subsets" when the exact number of
-      subsets it would emit is within `subset_budget`, else "levelwise". All give the
-      same, complete result.
+    - "auto": FP-growth for one group. For groups: every subset of the unpruned
+      patterns in one aggregation when their exact number is within `subset_budget`;
+      else "subsets" on the pruned patterns within the same budget; else "levelwise".
+      All give the same, complete result.
     """
     min_support = check_support(min_support)
     g = list(group_cols or [])
@@ -138,6 +141,13 @@ def frequent_itemsets(
     limits = _with_threshold(totals.select(*keys, "n_baskets"), min_support).persist(storage)
     lim_side = limits
 
+    if method == "auto":
+        # Every subset of every pattern, singles included: 2^m - 1 per pattern.
+        emitted = _subset_rows(patterns, 1)
+        if emitted <= subset_budget:
+            found = _count_subsets(patterns, keys, lim_side, min_size=1)
+            return _finish([found], g, keys, lim_side, storage, [patterns, limits])
+
     # Level 1: item counts, then patterns reduced to their frequent items.
     singles = (
         patterns.select(*keys, F.explode("items").alias("item"), "weight")
@@ -150,9 +160,8 @@ def frequent_itemsets(
     )
     levels = [singles]
     vocab = singles.groupBy(*keys).agg(F.collect_set(F.col("items")[0]).alias("_vocab"))
-    vocab_side = vocab
     pruned = (
-        patterns.join(vocab_side, keys)
+        patterns.join(vocab, keys)
         .select(*keys, F.filter("items", lambda x: F.array_contains("_vocab", x)).alias("items"), "weight")
         .where(F.size("items") >= 2)
         .groupBy(*keys, "items")
@@ -161,18 +170,29 @@ def frequent_itemsets(
     )
     chosen = method
     if method == "auto":
-        # Subsets of two or more items per pattern: 2^m - m - 1.
-        emitted = pruned.agg(
-            F.sum(F.pow(F.lit(2.0), F.size("items")) - F.size("items") - 1)
-        ).first()[0]
-        chosen = "subsets" if (emitted or 0) <= subset_budget else "levelwise"
+        chosen = "subsets" if _subset_rows(pruned, 2) <= subset_budget else "levelwise"
     if chosen == "subsets":
-        levels.append(_count_subsets(pruned, keys, lim_side, storage))
+        levels.append(_count_subsets(pruned, keys, lim_side, min_size=2))
     else:
         levels.extend(_levelwise(pruned, keys, lim_side, storage))
-    pruned.unpersist()
-    patterns.unpersist()
+    return _finish(levels, g, keys, lim_side, storage, [pruned, patterns, limits])
+
 
+def _subset_rows(patterns: DataFrame, min_size: int) -> float:
+    """Exact number of subsets of at least `min_size` items over all patterns, or
+    infinity when one pattern is too large to enumerate within one row."""
+    m = F.size("items")
+    count = F.pow(F.lit(2.0), m) - F.lit(1.0) - (m if min_size >= 2 else F.lit(0))
+    total, largest = patterns.agg(F.sum(count), F.max(m)).first()
+    if largest is not None and largest > MAX_SUBSET_ITEMS:
+        return math.inf
+    return total or 0.0
+
+
+def _finish(
+    levels: list[DataFrame], g: list[str], keys: list[str], lim_side: DataFrame, storage: StorageLevel,
+    release: list[DataFrame],
+) -> DataFrame:
     union = levels[0]
     for lv in levels[1:]:
         union = union.unionByName(lv)
@@ -184,14 +204,13 @@ def frequent_itemsets(
     )
     result = result.persist(storage)
     result.count()
-    for lv in levels:
-        lv.unpersist()
-    limits.unpersist()
+    for df in levels + release:
+        df.unpersist()
     return result
 
 
-def _count_subsets(pruned: DataFrame, keys: list[str], lim_side: DataFrame, storage: StorageLevel) -> DataFrame:
-    """Frequent itemsets of two or more items, by counting every subset of every pruned
+def _count_subsets(pruned: DataFrame, keys: list[str], lim_side: DataFrame, min_size: int) -> DataFrame:
+    """Frequent itemsets of at least `min_size` items, by counting every subset of every
     pattern: each subset is a bit mask over the pattern's items, the counts are one
     aggregation (partial in every task), and the threshold is applied per group."""
     one = F.lit(1).cast("bigint")
@@ -200,7 +219,7 @@ def _count_subsets(pruned: DataFrame, keys: list[str], lim_side: DataFrame, stor
         *keys,
         "weight",
         F.filter("items", lambda x, i: F.call_function("shiftright", F.col("_mask"), i).bitwiseAND(1) == 1).alias("items"),
-    ).where(F.size("items") >= 2)
+    ).where(F.size("items") >= min_size)
     found = (
         subsets.groupBy(*keys, "items")
         .agg(F.sum("weight").alias("freq"))

@@ -51,7 +51,7 @@ def test_grouped_equals_each_group_alone(spark, data_dir):
 
     rows = lab(spark, f"{data_dir}/sf0.001").withColumn("site", F.col("Resulting_Lab_Code")).where("site is not null")
     b = B.baskets(rows, key=["site", "Patient_MRN", "Ordered_Datetime"]).cache()
-    for method in ("subsets", "levelwise"):
+    for method in ("auto", "subsets", "levelwise"):
         grouped = itemsets(M.frequent_itemsets(b, 0.05, group_cols=["site"], method=method), ("site",))
         sites = {k[0][0] for k in grouped}
         for site in sites:
