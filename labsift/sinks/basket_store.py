@@ -14,6 +14,8 @@ half-rewritten folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,19 @@ def _with_date(b: DataFrame) -> DataFrame:
     return b.select(*BASKET_KEY, "items", F.to_date(ORDERED_AT).alias(DATE_COL))
 
 
+def _spread(df: DataFrame, n_dates: int) -> DataFrame:
+    """Rows grouped into write tasks by date and a hash of the basket key.
+
+    Each task writes the date folders it holds, so tasks should hold whole dates when
+    there are many small ones, and split a date when there are few large ones. With `t`
+    tasks and `d` touched dates, every date is spread over ceil(t / d) tasks.
+    """
+    tasks = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    salts = max(1, math.ceil(tasks / max(1, n_dates)))
+    salt = F.pmod(F.xxhash64(*BASKET_KEY), F.lit(salts))
+    return df.repartition(tasks, F.col(DATE_COL), salt)
+
+
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
     writer = df.write.mode("overwrite").partitionBy(DATE_COL)
     if dynamic:
@@ -56,7 +71,7 @@ def merge_baskets(spark: SparkSession, path: str, batch_baskets: DataFrame) -> i
             merged = batch.groupBy(DATE_COL, *BASKET_KEY).agg(
                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
             )
-            _write(merged.select(*BASKET_KEY, "items", DATE_COL), path, dynamic=False)
+            _write(_spread(merged.select(*BASKET_KEY, "items", DATE_COL), len(dates)), path, dynamic=False)
             return len(dates)
         stored = spark.read.parquet(path).where(F.col(DATE_COL).isin(dates))
         merged = (
@@ -67,7 +82,7 @@ def merge_baskets(spark: SparkSession, path: str, batch_baskets: DataFrame) -> i
             .select(*BASKET_KEY, "items", DATE_COL)
         )
         ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        merged = _spread(merged, len(dates)).checkpoint(eager=True)
         _write(merged, path, dynamic=True)
         return len(dates)
     finally:
