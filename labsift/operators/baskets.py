@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from labsift.functions import patterns as P
 from labsift.operators.util import broadcast_if_small
-from labsift.schema import BASKET_KEY, BATTERY_NAME, ORDERED_AT, PATIENT, TEST_NAME
+from labsift.schema import BASKET_KEY, BATTERY_NAME, ORDER_NUMBER, ORDERED_AT, PATIENT, TEST_NAME
 
 
 def excluded_battery_item(
@@ -161,6 +161,26 @@ def order_lists(lab: DataFrame) -> DataFrame:
     )
 
 
+def basket_order_merges(lab: DataFrame) -> DataFrame:
+    """Per basket, how many distinct order numbers and raw rows it merges.
+
+    A basket is keyed by patient and time, not by order, so orders placed together become
+    one basket. Distinct (key, order) pairs are found by a partial aggregate first, so a
+    hot key reaches the shuffle as one row per order and task.
+    """
+    items = basket_items(lab).select(*BASKET_KEY).distinct()
+    keyed = keyed_rows(lab)
+    orders = (
+        keyed.groupBy(*BASKET_KEY, ORDER_NUMBER)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy(*BASKET_KEY)
+        .agg(F.count(F.col(ORDER_NUMBER)).alias("n_orders"), F.sum("_rows").alias("n_rows"))
+    )
+    return orders.join(items, BASKET_KEY, "left_semi").select(
+        *BASKET_KEY, F.col("n_orders").cast("bigint"), F.col("n_rows").cast("bigint")
+    )
+
+
 def basket_rejects(lab: DataFrame, item: Column | None = None) -> DataFrame:
     """Rows left out of baskets, with why: no patient, no order time, or no item."""
     it = excluded_battery_item() if item is None else item

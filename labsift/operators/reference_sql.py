@@ -181,15 +181,17 @@ POLARITY_SUMMARY_BY_TEST = _summary_sql(
 )
 
 
-def _result_summary(keys: list[str], key_select: str = "") -> str:
-    key_sel = "".join(f"{k}, " for k in keys)
-    group_by = f" GROUP BY {', '.join(keys)}" if keys else ""
+def _result_summary(keys: list[tuple[str, str]]) -> str:
+    """The ten counts per key; `keys` holds (expression, output name) pairs."""
+    key_sel = "".join(f"{e} AS {a}, " for e, a in keys)
+    out_sel = "".join(f"{a}, " for _, a in keys)
+    group_by = f" GROUP BY {', '.join(e for e, _ in keys)}" if keys else ""
     aggs = ", ".join(
         f"count_if(result_group = '{g}' AND result_class = '{c}') AS {g}_{c}" for g in GROUPS for c in CLASSES
     )
     wide = f"wide AS (SELECT {key_sel}{aggs} FROM parsed WHERE Result IS NOT NULL{group_by})"
     parts = [
-        f"SELECT {key_select}'{g}' AS result_group, '{c}' AS metric, '{g}_{c}' AS label, CAST({g}_{c} AS BIGINT) AS n FROM wide"
+        f"SELECT {out_sel}'{g}' AS result_group, '{c}' AS metric, '{g}_{c}' AS label, CAST({g}_{c} AS BIGINT) AS n FROM wide"
         for g in GROUPS
         for c in CLASSES
     ]
@@ -197,7 +199,8 @@ def _result_summary(keys: list[str], key_select: str = "") -> str:
 
 
 RESULT_SUMMARY = _result_summary([])
-RESULT_SUMMARY_BY_LAB = _result_summary(["Resulting_Lab_Code"], "Resulting_Lab_Code AS lab_code, ")
+RESULT_SUMMARY_BY_LAB = _result_summary([("Resulting_Lab_Code", "lab_code")])
+RESULT_SUMMARY_BY_MONTH = _result_summary([("CAST(date_trunc('month', Ordered_Datetime) AS DATE)", "month")])
 
 TEST_TYPE_COUNTS = "SELECT Test_Name, count(*)::BIGINT AS n FROM lab_results GROUP BY Test_Name"
 
@@ -281,6 +284,14 @@ ORDER_LISTS = """SELECT Patient_MRN, Ordered_Datetime,
 FROM lab_results WHERE Patient_MRN IS NOT NULL AND Ordered_Datetime IS NOT NULL
 GROUP BY Patient_MRN, Ordered_Datetime"""
 
+BASKET_ORDER_MERGES = f"""WITH {_BASKETS}, orders AS (
+  SELECT Patient_MRN, Ordered_Datetime, count(DISTINCT Order_Number)::BIGINT AS n_orders, count(*)::BIGINT AS n_rows
+  FROM lab_results WHERE Patient_MRN IS NOT NULL AND Ordered_Datetime IS NOT NULL
+  GROUP BY Patient_MRN, Ordered_Datetime
+)
+SELECT o.Patient_MRN, o.Ordered_Datetime, o.n_orders, o.n_rows FROM orders o
+WHERE EXISTS (SELECT 1 FROM baskets b WHERE b.Patient_MRN = o.Patient_MRN AND b.Ordered_Datetime = o.Ordered_Datetime)"""
+
 BASKET_REJECTS = f"""SELECT {LAB_COLUMNS},
   CASE WHEN Patient_MRN IS NULL THEN 'no_patient' WHEN Ordered_Datetime IS NULL THEN 'no_time' ELSE 'no_item' END AS reason
 FROM lab_results
@@ -443,6 +454,8 @@ BY_JOB = {
     "result_summary_job": RESULT_SUMMARY,
     "result_summary_stream": RESULT_SUMMARY,
     "result_summary_by_lab": RESULT_SUMMARY_BY_LAB,
+    "result_summary_by_month": RESULT_SUMMARY_BY_MONTH,
+    "basket_order_merges": BASKET_ORDER_MERGES,
     "negation_summary": NEGATION_SUMMARY,
     "polarity_summary": POLARITY_SUMMARY,
     "negation_summary_for_test": NEGATION_SUMMARY_FOR_TEST,

@@ -64,6 +64,13 @@ def result_summary_by_lab(lab: DataFrame, lab_code: str = LAB_CODE, result: str
     return result_summary(lab.withColumnRenamed(lab_code, "lab_code"), result, by=["lab_code"])
 
 
+def result_summary_by_month(lab: DataFrame, ordered_at: str = "Ordered_Datetime", result: str = RESULT) -> DataFrame:
+    """The ten result counts per calendar month of order time (null time is its own
+    month), to follow how result wording changes over time."""
+    month = F.trunc(F.to_date(F.col(ordered_at)), "month")
+    return result_summary(lab.withColumn("month", month), result, by=["month"])
+
+
 def class_summary(lab: DataFrame, result: str = RESULT) -> DataFrame:
     """Rows per value class over the whole table, grouped as `all`."""
     c = _classified(lab, result)

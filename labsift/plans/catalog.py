@@ -102,6 +102,11 @@ def result_summary_by_lab(spark: SparkSession, folder: str) -> DataFrame:
     return S.result_summary_by_lab(lab(spark, folder))
 
 
+def result_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten counts for every order month."""
+    return S.result_summary_by_month(lab(spark, folder))
+
+
 def negation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Results mentioning present / detect, and how many are negated."""
     return S.negation_summary(lab(spark, folder))
@@ -190,6 +195,11 @@ def item_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return B.item_pair_counts(B.baskets(lab(spark, folder)))
 
 
+def basket_order_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per basket, the distinct order numbers and raw rows it merges."""
+    return B.basket_order_merges(lab(spark, folder))
+
+
 def basket_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that cannot join a basket, with the reason, written to a quarantine folder."""
     path = run_folder(spark, "basket_rejects")

@@ -112,3 +112,16 @@ def test_hot_key_is_pre_aggregated(spark, data_dir):
     plan = B.order_lists(lab(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
     # Repeated pairs are counted per key before the list is built.
     assert plan.count("HashAggregate") >= 2 or plan.count("ObjectHashAggregate") >= 1
+
+
+def test_order_merges(lab_df):
+    rows = [
+        lab_row("1", "A", "", order="10"),
+        lab_row("1", "B", "", order="11"),
+        lab_row("1", "B", "", order="11"),
+        lab_row("1", None, "", order="12", patient="P2"),
+        lab_row("1", "C", "", order="13", patient="P3"),
+    ]
+    got = {(r.Patient_MRN, r.n_orders, r.n_rows) for r in B.basket_order_merges(lab_df(rows)).collect()}
+    # P2 has no item, so it has no basket.
+    assert got == {("P1", 2, 3), ("P3", 1, 1)}
