@@ -86,10 +86,16 @@ def is_local(path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any Hadoop file system."""
+    """Whether a path exists, on any file system Spark reads."""
     if is_local(path):
         return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    from pyspark.errors import AnalysisException
+
+    try:
+        # Resolving a file source checks that its path exists; nothing is read.
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return False
+        raise

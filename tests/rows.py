@@ -11,3 +11,14 @@ def lab_row(result="1", test=None, battery=None, patient="P1", at=T1, lab="L1",
     return (result, test, f"Lab {lab}", lab, "B", "T", at, order, patient, battery)
 
 
+
+
+def physical_plan(df) -> str:
+    """The physical plan as `explain()` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

@@ -4,7 +4,7 @@ import itertools
 from collections import Counter
 
 from labsift.operators import baskets as B
-from tests.rows import T1, T2, lab_row
+from tests.rows import T1, T2, lab_row, physical_plan
 
 
 def basket_map(df):
@@ -109,7 +109,7 @@ def test_top_items_ties_by_name(spark):
 def test_hot_key_is_pre_aggregated(spark, data_dir):
     from labsift.plans.tables import lab
 
-    plan = B.order_lists(lab(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(B.order_lists(lab(spark, f"{data_dir}/sf0.001")))
     # Repeated pairs are counted per key before the list is built.
     assert plan.count("HashAggregate") >= 2 or plan.count("ObjectHashAggregate") >= 1
 

@@ -13,6 +13,7 @@ from labsift.plans.tables import lab
 from labsift.schema import SchemaError
 from labsift.sinks import reports as REP
 from labsift.sources.lab_table import LabSource, jdbc_options, jdbc_source, read_lab_table, results_for_test
+from tests.rows import physical_plan
 
 
 def test_itemset_and_rule_reports_round_trip(spark, data_dir, tmp_path):
@@ -77,7 +78,7 @@ def test_jdbc_options_split_the_read():
 
 def test_test_filter_reaches_the_scan(spark, data_dir):
     df = results_for_test(lab(spark, f"{data_dir}/sf0.001"), "Glucose")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(df)
     assert "PushedFilters: [IsNotNull(Test_Name), EqualTo(Test_Name,Glucose)]" in plan
     assert df.where(F.col("Test_Name") != "Glucose").count() == 0
 
@@ -85,7 +86,7 @@ def test_test_filter_reaches_the_scan(spark, data_dir):
 def test_summary_reads_only_needed_columns(spark, data_dir):
     from labsift.operators.summaries import result_summary
 
-    plan = result_summary(lab(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result_summary(lab(spark, f"{data_dir}/sf0.001")))
     assert "ReadSchema: struct<Result:string>" in plan
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labsift.operators import results as R
+from tests.rows import physical_plan
 
 # Result, value, comment, class, flags of the whole text.
 CASES = [
@@ -106,6 +107,6 @@ def test_text_plan_has_no_python_and_one_scan(spark, data_dir):
     from labsift.operators.summaries import result_summary
     from labsift.plans.tables import lab
 
-    plan = result_summary(lab(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result_summary(lab(spark, f"{data_dir}/sf0.001")))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("FileScan") == 1
