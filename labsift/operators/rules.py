@@ -104,10 +104,13 @@ def association_rules(
     g = list(group_cols or [])
     needs_n = any(m in measures for m in ("support", "lift", "conviction", "conviction_standard"))
     needs_c = any(m in measures for m in ("lift", "raw_lift", "conviction_standard"))
-    if n_baskets is not None:
-        check_basket_count(n_baskets)
     if needs_n and n_baskets is None and totals is None:
         raise ValueError("these measures need the basket count: pass n_baskets or totals")
+    if needs_n and n_baskets is None and not g:
+        # One group: its size is a single number, so no join is needed.
+        n_baskets = totals.agg(F.sum("n_baskets")).first()[0]
+    if n_baskets is not None:
+        check_basket_count(n_baskets)
 
     cands = rule_candidates(itemsets, g)
     antecedents = itemsets.select(*g, F.col("items").alias("antecedent"), F.col("freq").alias("freq_antecedent"))

@@ -127,3 +127,12 @@ def test_empty_itemsets_give_no_rules(spark):
     empty = spark.createDataFrame([], "items array<string>, freq bigint")
     assert RU.rules_with_measures(empty, n_baskets=5).count() == 0
     assert RU.rules_with_measures(empty, n_baskets=5).where(F.col("lift") > 0).count() == 0
+
+
+def test_one_group_totals_give_the_same_rules(spark, fixture_sets):
+    totals = spark.createDataFrame([(10,)], "n_baskets bigint")
+    a = rule_map(RU.rules_with_measures(fixture_sets, totals=totals))
+    b = rule_map(RU.rules_with_measures(fixture_sets, n_baskets=10))
+    assert {k: (r.support, r.lift) for k, r in a.items()} == {k: (r.support, r.lift) for k, r in b.items()}
+    with pytest.raises(ValueError):
+        RU.rules_with_measures(fixture_sets, totals=spark.createDataFrame([(0,)], "n_baskets bigint"))
