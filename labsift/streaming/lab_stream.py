@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from labsift.functions import text as X
 from labsift.operators.baskets import basket_items, baskets
@@ -63,17 +64,24 @@ def read_lab_stream(
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str) -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _run(
+    stream: DataFrame,
+    checkpoint: str,
+    handler: Callable[[DataFrame, int], None],
+    mode: str,
+    trigger: dict | None,
+) -> StreamingQuery | None:
+    """Start the query. Without a trigger, process what has arrived and stop (a job run
+    on a schedule); with one (e.g. `{"processingTime": "5 minutes"}`), keep running and
+    return the query handle."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
+    if trigger:
+        return writer.trigger(**trigger).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
+    return None
 
 
 def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
@@ -83,20 +91,26 @@ def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
     return handler
 
 
-def result_summary_stream(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def result_summary_stream(
+    spark: SparkSession, stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> DataFrame | StreamingQuery:
     """The ten result counts, rewritten after each batch; returns the written table."""
-    _run(result_summary(stream), checkpoint, _overwrite(output), "complete")
-    return spark.read.parquet(output)
+    running = _run(result_summary(stream), checkpoint, _overwrite(output), "complete", trigger)
+    return running or spark.read.parquet(output)
 
 
-def test_type_counts_stream(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def test_type_counts_stream(
+    spark: SparkSession, stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> DataFrame | StreamingQuery:
     """Rows per test name (null is its own name), rewritten after each batch."""
     counts = stream.groupBy(F.col(TEST_NAME).alias("Test_Name")).agg(F.count(F.lit(1)).alias("n"))
-    _run(counts, checkpoint, _overwrite(output), "complete")
-    return spark.read.parquet(output)
+    running = _run(counts, checkpoint, _overwrite(output), "complete", trigger)
+    return running or spark.read.parquet(output)
 
 
-def keyword_summary_stream(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def keyword_summary_stream(
+    spark: SparkSession, stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> DataFrame | StreamingQuery:
     """Negation then polarity keyword counts as (summary, metric, n) rows."""
     flags = X.keyword_flags(F.col(RESULT))
     present, detect, negated, pos, neg = (flags[k] for k in ("present", "detect", "negated", "pos", "neg"))
@@ -123,27 +137,31 @@ def keyword_summary_stream(spark: SparkSession, stream: DataFrame, output: str,
         for m in metrics
     ]
     rows = wide.select(F.inline(F.array(*entries)))
-    _run(rows, checkpoint, _overwrite(output), "complete")
-    return spark.read.parquet(output)
+    running = _run(rows, checkpoint, _overwrite(output), "complete", trigger)
+    return running or spark.read.parquet(output)
 
 
-def item_counts_stream(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def item_counts_stream(
+    spark: SparkSession, stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> DataFrame | StreamingQuery:
     """Baskets per item: each (basket, item) pair counts once, whenever its rows arrive."""
     use_rocksdb_state(spark)
     pairs = basket_items(stream).dropDuplicates(["Patient_MRN", "Ordered_Datetime", "item"])
     counts = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    _run(counts, checkpoint, _overwrite(output), "complete")
-    return spark.read.parquet(output)
+    running = _run(counts, checkpoint, _overwrite(output), "complete", trigger)
+    return running or spark.read.parquet(output)
 
 
-def baskets_stream(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
+def baskets_stream(
+    spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
+) -> DataFrame | StreamingQuery:
     """Merge each batch's baskets into the stored basket table; returns the stored table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_baskets(spark, store, baskets(batch))
 
-    _run(stream, checkpoint, upsert, "append")
-    return read_baskets(spark, store)
+    running = _run(stream, checkpoint, upsert, "append", trigger)
+    return running or read_baskets(spark, store)
 
 
 def rules_refresh_stream(
@@ -155,7 +173,8 @@ def rules_refresh_stream(
     min_support: float = 0.05,
     min_confidence: float = 0.8,
     refresh_every: int = 1,
-) -> DataFrame:
+    trigger: dict | None = None,
+) -> DataFrame | StreamingQuery:
     """Merge each batch into the basket store and, every `refresh_every` batches and at
     the end, recompute itemsets and measured rules over all stored baskets."""
     if refresh_every < 1:
@@ -177,7 +196,9 @@ def rules_refresh_stream(
         if (batch_id + 1) % refresh_every == 0:
             refresh()
 
-    _run(stream, checkpoint, upsert, "append")
+    running = _run(stream, checkpoint, upsert, "append", trigger)
+    if running:
+        return running
     if path_exists(spark, store):
         refresh()
     if not path_exists(spark, output):

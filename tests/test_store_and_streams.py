@@ -109,3 +109,16 @@ def test_rules_refresh_stream(spark, data_dir, arriving, tmp_path):
     _, expected, _ = mine_rules(lab(spark, f"{data_dir}/sf0.001"))
     cols = ["antecedent", "consequent", "freq_union", "freq_antecedent", "freq_consequent"]
     assert as_set(got, cols) == as_set(expected, cols)
+
+
+def test_running_stream_returns_its_query(spark, arriving, tmp_path):
+    landing = stage(arriving, tmp_path, 1)
+    query = ST.test_type_counts_stream(
+        spark, ST.read_lab_stream(spark, landing), str(tmp_path / "o"), str(tmp_path / "c"),
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(str(tmp_path / "o")).count() > 0
+    finally:
+        query.stop()
