@@ -26,6 +26,9 @@ RANGE_SIGN = r"[<>=]"
 # An ASCII digit, at most one white-space character, ASCII letters, '/', ASCII letters.
 UNIT = r"[0-9]\s?[a-zA-Z]+/[a-zA-Z]+"
 
+# The same, capturing the unit itself (the letters around the slash).
+UNIT_TEXT = r"[0-9]\s?([a-zA-Z]+/[a-zA-Z]+)"
+
 # Negation words, on lower-cased text: "no", "not", or a word starting "non" / "undetect".
 NEGATION = (
     rf"{_WORD_START}no{_WORD_END}|{_WORD_START}not{_WORD_END}"

@@ -110,6 +110,13 @@ UNCLASSIFIED_VALUE_COUNTS = f"""WITH {_PARSED}
 SELECT value, count(*)::BIGINT AS n FROM parsed
 WHERE Result IS NOT NULL AND result_class = 'other' GROUP BY value"""
 
+UNIT_TEXT = _lit(r"[0-9][ \t\n\x0B\f\r]?([a-zA-Z]+/[a-zA-Z]+)")
+
+RESULT_UNITS_BY_TEST = f"""WITH {_PARSED}
+SELECT Test_Name, regexp_extract(value, {UNIT_TEXT}, 1) AS unit, count(*)::BIGINT AS n
+FROM parsed WHERE Result IS NOT NULL AND Test_Name IS NOT NULL AND regexp_matches(value, {UNIT})
+GROUP BY Test_Name, regexp_extract(value, {UNIT_TEXT}, 1)"""
+
 DUPLICATE_RESULT_ROWS = f"""SELECT {LAB_COLUMNS}, count(*)::BIGINT AS copies
 FROM lab_results GROUP BY {LAB_COLUMNS} HAVING count(*) > 1"""
 
@@ -445,6 +452,7 @@ BY_JOB = {
     "unclassified_results": UNCLASSIFIED_RESULTS,
     "unclassified_value_counts": UNCLASSIFIED_VALUE_COUNTS,
     "duplicate_result_rows": DUPLICATE_RESULT_ROWS,
+    "result_units_by_test": RESULT_UNITS_BY_TEST,
     "results_for_test": RESULTS_FOR_TEST,
     "lab_results_scan": LAB_RESULTS_SCAN,
     "lab_results_landing": LAB_RESULTS_LANDING,

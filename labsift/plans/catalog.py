@@ -69,6 +69,11 @@ def unclassified_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.unclassified_value_counts(lab(spark, folder))
 
 
+def result_units_by_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit strings per test name, with their row counts."""
+    return R.result_units_by_test(lab(spark, folder))
+
+
 def duplicate_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows delivered more than once, with their number of copies."""
     return R.duplicate_result_rows(lab(spark, folder))

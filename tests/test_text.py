@@ -110,3 +110,15 @@ def test_text_plan_has_no_python_and_one_scan(spark, data_dir):
     plan = physical_plan(result_summary(lab(spark, f"{data_dir}/sf0.001")))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("FileScan") == 1
+
+
+def test_units_by_test(lab_df):
+    from labsift.operators.results import result_units_by_test
+    from tests.rows import lab_row
+
+    rows = [
+        lab_row("5.1 mmol/L", "Na"), lab_row("4 mmol/L\\.br\\5 mg/dL", "Na"), lab_row("140mmol/L", "Na"),
+        lab_row("5  mg/dL", "Na"), lab_row("9 mg/dL", None), lab_row(None, "Na"), lab_row("2 g/L", "Alb"),
+    ]
+    got = {(r.Test_Name, r.unit): r.n for r in result_units_by_test(lab_df(rows)).collect()}
+    assert got == {("Na", "mmol/L"): 3, ("Alb", "g/L"): 1}
