@@ -138,6 +138,8 @@ def order_lists(lab: DataFrame) -> DataFrame:
 
     Pairs are first counted per key (a partial aggregate, so repeats shrink before the
     shuffle); the list is then rebuilt by repeating each distinct pair by its count.
+    Only the distinct pairs travel through the shuffle; the repeated list exists only in
+    the output row, whose length is by definition that key's row count.
     """
     keyed = keyed_rows(lab)
     pairs = keyed.groupBy(*BASKET_KEY, F.col(BATTERY_NAME).alias("battery"), F.col(TEST_NAME).alias("test")).agg(
