@@ -4,9 +4,9 @@ All are Java regular expressions, applied through the Column API so that Spark S
 string-literal escaping never touches them.
 """
 
-# Line delimiter inside a result: backslash, any one character, "br", backslash.
+# Line delimiter inside a result: backslash, any one character (also a line break), "br", backslash.
 # The wildcard is deliberate: "\xbr\" splits like "\.br\", "\.BR\" does not.
-DELIMITER = r"\\.br\\"
+DELIMITER = r"\\(?s:.)br\\"
 
 # How comment lines are joined again after a split.
 JOIN_TEXT = "\\.br\\"
@@ -20,9 +20,6 @@ _WORD_END = rf"(?!{_WORD})"
 POSITIVE = rf"(?i){_WORD_START}pos"
 NEGATIVE = rf"(?i){_WORD_START}neg"
 
-# A comparison sign anywhere: <, > or =.
-RANGE_SIGN = r"[<>=]"
-
 # An ASCII digit, at most one white-space character, ASCII letters, '/', ASCII letters.
 UNIT = r"[0-9]\s?[a-zA-Z]+/[a-zA-Z]+"
 

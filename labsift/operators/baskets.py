@@ -4,8 +4,8 @@ A basket is keyed by patient and exact order time (order numbers are ignored, so
 placed together merge). Each row contributes one item, its battery name or its test
 name, and a basket holds its distinct items in ascending order.
 
-Scale notes. Basket building first removes repeated (key, item) rows with a hash
-aggregate that runs partially in every map task, so a hot key (one patient-time holding
+Scale notes. Basket building collects the distinct items of a key, partially in every map
+task, so a hot key (one patient-time holding
 a large share of the rows) reaches the shuffle as at most one row per item and task; a
 basket's items are bounded by the item vocabulary (battery and test names), which does
 not grow with the data. Statistics
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from labsift.functions import patterns as P
-from labsift.operators.util import broadcast_if_small
 from labsift.schema import BASKET_KEY, BATTERY_NAME, ORDER_NUMBER, ORDERED_AT, PATIENT, TEST_NAME
 
 
@@ -70,8 +69,8 @@ def basket_items(lab: DataFrame, item: Column | None = None, key: list[str] | No
 def listed_exclusion_items(lab: DataFrame, battery_lists: DataFrame, key: list[str] | None = None) -> DataFrame:
     """(key..., item) with the exclude list read from a battery list table.
 
-    Names match exactly. The list is joined rather than collected; it is broadcast only
-    after its size is checked.
+    Names match exactly. The list is joined rather than collected; Spark broadcasts it
+    while it is small.
     """
     cols = key or BASKET_KEY
     excluded = (
@@ -81,7 +80,7 @@ def listed_exclusion_items(lab: DataFrame, battery_lists: DataFrame, key: list[s
         .withColumn("_is_excluded", F.lit(True))
     )
     rows = keyed_rows(lab, cols).join(
-        broadcast_if_small(excluded), F.col(BATTERY_NAME) == F.col("_excluded"), "left"
+        excluded, F.col(BATTERY_NAME) == F.col("_excluded"), "left"
     )
     b = F.col(BATTERY_NAME)
     fallback = b.isNull() | (b == F.lit("")) | F.col("_is_excluded").isNotNull()
@@ -92,16 +91,10 @@ def listed_exclusion_items(lab: DataFrame, battery_lists: DataFrame, key: list[s
 def baskets_from_items(items: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per key with its ascending distinct items.
 
-    Repeated (key, item) rows are removed first by a hash aggregate that runs partially
-    in every map task; the list per key is then built from distinct rows only.
+    One shuffle on the key: each map task reduces a key to its distinct items first.
     """
     cols = key or BASKET_KEY
-    return (
-        items.select(*cols, "item")
-        .distinct()
-        .groupBy(*cols)
-        .agg(F.array_sort(F.collect_list("item")).alias("items"))
-    )
+    return items.groupBy(*cols).agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
 def baskets(
@@ -128,9 +121,9 @@ def basket_key_text(patient: Column | str = PATIENT, ordered_at: Column | str =
     least one digit."""
     ts = F.col(ordered_at) if isinstance(ordered_at, str) else ordered_at
     p = F.col(patient) if isinstance(patient, str) else patient
-    frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    frac = F.when(frac == F.lit(""), F.lit("0")).otherwise(frac)
-    return F.concat(p, F.lit("::"), F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("."), frac)
+    # The cast of a zone-free time doesn't depend on the session's zone, and drops zeros.
+    text = ts.cast("timestamp_ntz").cast("string")
+    return F.concat(p, F.lit("::"), text, F.when(text.contains("."), "").otherwise(".0"))
 
 
 def order_lists(lab: DataFrame) -> DataFrame:
@@ -220,8 +213,17 @@ def basket_size_histogram(baskets_df: DataFrame) -> DataFrame:
     )
 
 
+def count_items(items: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """For every item, the baskets that contain it, from the items of `basket_items`.
+
+    Repeats within a basket are removed in one shuffle, without building any basket.
+    """
+    distinct = items.select(*(key or BASKET_KEY), "item").distinct()
+    return distinct.groupBy("item").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+
+
 def item_counts(baskets_df: DataFrame) -> DataFrame:
-    """For every item, the baskets that contain it."""
+    """For every item, the baskets that contain it, from baskets already built."""
     patterns = basket_patterns(baskets_df)
     return (
         patterns.select(F.explode("items").alias("item"), "weight")

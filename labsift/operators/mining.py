@@ -16,16 +16,10 @@ How it runs:
    ones by a semi-join with the level's itemsets, and drops the rest. Every itemset is
    generated once per pattern because extensions only append larger items.
 
-Nothing passes through the driver except row counts. The lookup side of each semi-join
-is the set of frequent itemsets of one level; it is broadcast only after its row count is
-checked, otherwise the join stays a shuffle join. Each level is written to the reliable
-checkpoint folder, which cuts the lineage between levels.
-
-When the patterns are small, steps 2 and 3 are replaced by counting every subset of every
-pattern in a single aggregation (the subsets are bit masks over the pattern's items),
-before or after pruning. The choice follows the exact number of subsets that would be
-emitted and the largest pattern, so every way gives the complete result. `method="fpgrowth"` runs Spark ML's FP-growth instead, for one
-group only.
+Nothing passes through the driver except row counts. The lookup side of each semi-join is
+the set of frequent itemsets of one level; Spark chooses the join from its measured size.
+Each level is written to the reliable checkpoint folder, which cuts the lineage between
+levels. One group is mined by Spark ML's FP-growth unless `method="levelwise"` is asked for.
 """
 
 from __future__ import annotations
@@ -37,17 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsift.operators.baskets import basket_patterns
-from labsift.operators.util import BROADCAST_ROW_LIMIT
+from labsift.schema import BASKET_KEY
 from labsift.session import ensure_checkpoint_dir
 
 _ALL = "_all"
 
-# Most subset rows the one-aggregation counter may emit in one run; above it the
-# level-wise miner runs instead, whose work follows the frequent itemsets only.
-SUBSET_BUDGET = 50_000_000
-# Largest pattern whose subsets are enumerated as one row's bit masks (2^20 masks).
-MAX_SUBSET_ITEMS = 20
-
 
 def check_support(min_support: float) -> float:
     s = float(min_support)
@@ -78,11 +66,6 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _semi(left: DataFrame, right: DataFrame, on: list[str], right_rows: int) -> DataFrame:
-    side = F.broadcast(right) if right_rows <= BROADCAST_ROW_LIMIT else right
-    return left.join(side, on=on, how="left_semi")
-
-
 def frequent_itemsets(
     baskets_df: DataFrame,
     min_support: float = 0.05,
@@ -91,7 +74,6 @@ def frequent_itemsets(
     method: str = "auto",
     num_partitions: int | None = None,
     storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
-    subset_budget: int = SUBSET_BUDGET,
     n_baskets: int | None = None,
 ) -> DataFrame:
     """Frequent itemsets of every size, per group: (group..., items, freq, support).
@@ -101,18 +83,13 @@ def frequent_itemsets(
     be given instead. By default sizes are counted from the baskets. The result is
     persisted; call `unpersist()` when done.
 
-    `method`:
-    - "subsets": count every subset of every pruned pattern in one aggregation;
-    - "levelwise": extend frequent itemsets one item per level;
-    - "fpgrowth": Spark ML's FP-growth (one group only);
-    - "auto": FP-growth for one group. For groups: every subset of the unpruned
-      patterns in one aggregation when their exact number is within `subset_budget`;
-      else "subsets" on the pruned patterns within the same budget; else "levelwise".
-      All give the same, complete result.
+    `method` is "levelwise", which extends frequent itemsets one item per level, or
+    "fpgrowth", Spark ML's FP-growth for one group only. "auto" takes FP-growth for one
+    group and the levels for several. Both give the same, complete result.
     """
     min_support = check_support(min_support)
     g = list(group_cols or [])
-    if method not in ("auto", "subsets", "levelwise", "fpgrowth"):
+    if method not in ("auto", "levelwise", "fpgrowth"):
         raise ValueError(f"unknown method {method!r}")
     if method == "auto" and not g:
         method = "fpgrowth"
@@ -141,13 +118,6 @@ def frequent_itemsets(
     limits = _with_threshold(totals.select(*keys, "n_baskets"), min_support).persist(storage)
     lim_side = limits
 
-    if method == "auto":
-        # Every subset of every pattern, singles included: 2^m - 1 per pattern.
-        emitted = _subset_rows(patterns, 1)
-        if emitted <= subset_budget:
-            found = _count_subsets(patterns, keys, lim_side, min_size=1)
-            return _finish([found], g, keys, lim_side, storage, [patterns, limits])
-
     # Level 1: item counts, then patterns reduced to their frequent items.
     singles = (
         patterns.select(*keys, F.explode("items").alias("item"), "weight")
@@ -168,27 +138,10 @@ def frequent_itemsets(
         .agg(F.sum("weight").alias("weight"))
         .persist(storage)
     )
-    chosen = method
-    if method == "auto":
-        chosen = "subsets" if _subset_rows(pruned, 2) <= subset_budget else "levelwise"
-    if chosen == "subsets":
-        levels.append(_count_subsets(pruned, keys, lim_side, min_size=2))
-    else:
-        levels.extend(_levelwise(pruned, keys, lim_side, storage))
+    levels.extend(_levelwise(pruned, keys, lim_side, storage))
     return _finish(levels, g, keys, lim_side, storage, [pruned, patterns, limits])
 
 
-def _subset_rows(patterns: DataFrame, min_size: int) -> float:
-    """Exact number of subsets of at least `min_size` items over all patterns, or
-    infinity when one pattern is too large to enumerate within one row."""
-    m = F.size("items")
-    count = F.pow(F.lit(2.0), m) - F.lit(1.0) - (m if min_size >= 2 else F.lit(0))
-    total, largest = patterns.agg(F.sum(count), F.max(m)).first()
-    if largest is not None and largest > MAX_SUBSET_ITEMS:
-        return math.inf
-    return total or 0.0
-
-
 def _finish(
     levels: list[DataFrame], g: list[str], keys: list[str], lim_side: DataFrame, storage: StorageLevel,
     release: list[DataFrame],
@@ -209,27 +162,6 @@ def _finish(
     return result
 
 
-def _count_subsets(pruned: DataFrame, keys: list[str], lim_side: DataFrame, min_size: int) -> DataFrame:
-    """Frequent itemsets of at least `min_size` items, by counting every subset of every
-    pattern: each subset is a bit mask over the pattern's items, the counts are one
-    aggregation (partial in every task), and the threshold is applied per group."""
-    one = F.lit(1).cast("bigint")
-    masks = F.sequence(one, F.call_function("shiftleft", one, F.size("items")) - one)
-    subsets = pruned.select(*keys, "items", "weight", F.explode(masks).alias("_mask")).select(
-        *keys,
-        "weight",
-        F.filter("items", lambda x, i: F.call_function("shiftright", F.col("_mask"), i).bitwiseAND(1) == 1).alias("items"),
-    ).where(F.size("items") >= min_size)
-    found = (
-        subsets.groupBy(*keys, "items")
-        .agg(F.sum("weight").alias("freq"))
-        .join(lim_side, keys)
-        .where(F.col("freq") >= F.col("min_freq"))
-        .select(*keys, "items", F.col("freq").cast("bigint").alias("freq"))
-    )
-    return found
-
-
 def _levelwise(pruned: DataFrame, keys: list[str], lim_side: DataFrame, storage: StorageLevel) -> list[DataFrame]:
     """Frequent itemsets of two or more items, one size per level (see module notes)."""
     occ = pruned.select(
@@ -257,18 +189,14 @@ def _levelwise(pruned: DataFrame, keys: list[str], lim_side: DataFrame, storage:
             .select(*keys, F.col("itemset").alias("items"), F.col("freq").cast("bigint").alias("freq"))
             .persist(storage)
         )
-        n_level = level.count()
-        if n_level == 0:
+        if level.count() == 0:
             ext.unpersist()
             level.unpersist()
             return levels
         levels.append(level)
         occ = _cut(
-            _semi(
-                ext.where(F.size("rest") > 0),
-                level.select(*keys, F.col("items").alias("itemset")),
-                keys + ["itemset"],
-                n_level,
+            ext.where(F.size("rest") > 0).join(
+                level.select(*keys, F.col("items").alias("itemset")), [*keys, "itemset"], "left_semi"
             )
         )
         ext.unpersist()
@@ -310,8 +238,13 @@ def _fpgrowth(
     return result
 
 
-def sample_baskets(baskets_df: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
-    """A Bernoulli sample of baskets; each basket is kept with probability `fraction`."""
+def sample_basket_rows(items: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
+    """The items of about `fraction` of all baskets, each basket whole.
+
+    Baskets are chosen by a hash of their key, so rows are dropped before any shuffle and
+    every run takes the same baskets.
+    """
     if not (0.0 < fraction <= 1.0):
         raise ValueError("fraction must lie in (0, 1]")
-    return baskets_df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+    drawn = F.shiftrightunsigned(F.xxhash64(*BASKET_KEY, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return items.where(drawn < F.lit(float(fraction)))

@@ -19,7 +19,7 @@ def _lit(text: str) -> str:
 _NOT_WORD = r"[^\p{L}\p{Nd}_]"
 _START = rf"(^|{_NOT_WORD})"
 
-DELIMITER = _lit(r"\\.br\\")
+DELIMITER = _lit(r"\\(?s:.)br\\")
 JOIN_TEXT = _lit("\\.br\\")
 NUMERIC = _lit(
     r"([+-]?\p{Nd}{1,18}|[\x00-\x20]*[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)"

@@ -61,7 +61,8 @@ def unclassified_results(spark: SparkSession, folder: str) -> DataFrame:
     """Residual rows, written one folder per result group and returned as written."""
     path = run_folder(spark, "unclassified_results")
     write_unclassified(lab(spark, folder), path)
-    return spark.read.parquet(path).select("Result", "Test_Name", "value", "comment", "result_group")
+    written = "Result string, Test_Name string, value string, comment string, result_group string"
+    return spark.read.schema(written).parquet(path)
 
 
 def unclassified_value_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,12 +188,12 @@ def basket_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Baskets containing each item."""
-    return B.item_counts(B.baskets(lab(spark, folder)))
+    return B.count_items(B.basket_items(lab(spark, folder)))
 
 
 def top_items(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     """The k items in the most baskets."""
-    return B.top_items(B.item_counts(B.baskets(lab(spark, folder))), k)
+    return B.top_items(B.count_items(B.basket_items(lab(spark, folder))), k)
 
 
 def item_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,9 +251,9 @@ def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN
 def sampled_frequent_itemsets(
     spark: SparkSession, folder: str, fraction: float = SAMPLE_FRACTION, min_support: float = MIN_SUPPORT, seed: int = 17
 ) -> DataFrame:
-    """Itemsets mined from a Bernoulli sample of baskets: support is measured in the
+    """Itemsets mined from a sample of whole baskets: support is measured in the
     sample; `freq_est` scales the sample count to the whole table."""
-    sample = M.sample_baskets(B.baskets(lab(spark, folder)), fraction, seed)
+    sample = B.baskets_from_items(M.sample_basket_rows(B.basket_items(lab(spark, folder)), fraction, seed))
     sets = M.frequent_itemsets(sample, min_support)
     return sets.select(
         "items",
@@ -403,7 +404,7 @@ def count_report(spark: SparkSession, folder: str) -> DataFrame:
     path = _report_dir(spark, folder, "count_report")
     REP.write_lines(lines, path, partition_by="report")
     b.unpersist()
-    return REP.read_lines(spark, path).select("report", "line")
+    return REP.read_lines(spark, path, "report").select("report", "line")
 
 
 def result_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,11 +430,9 @@ def lab_results_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-LAB_FILES = "lab_results*.parquet"
-
-
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.read_lab_stream(spark, folder, file_pattern=LAB_FILES, max_files_per_trigger=1)
+    # A pattern lets a stream read the table as one file or as a folder of part files.
+    return ST.read_lab_stream(spark, f"{folder.rstrip('/')}/{LAB_TABLE}.parque[t]")
 
 
 def result_summary_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,5 +42,5 @@ def land_lab_results(
         landed = spark.table(table_name)
     else:
         writer.save(path)
-        landed = spark.read.parquet(path)
+        landed = spark.read.schema(rows.schema).parquet(path)
     return landed.select(*LAB_COLUMNS, F.col("order_month").cast("date").alias("order_month"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,5 +23,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def dataset_label(folder: str) -> str:
-    """A name for the data set held in a folder: the folder's last path part."""
-    return os.path.basename(folder.rstrip("/")) or "data"
+    """A name for the data set held in a folder: its last path part and a hash of its path."""
+    path = folder.rstrip("/")
+    return f"{os.path.basename(path) or 'data'}-{zlib.crc32(path.encode()):08x}"

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "labsift.output.dir"
@@ -72,25 +72,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme so that a local folder can be listed."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any file system Spark reads."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
-    from pyspark.errors import AnalysisException
-
+    """Whether a path exists, on the file system that Spark finds it on."""
     try:
         # Resolving a file source checks that its path exists; nothing is read.
         spark.read.format("text").load(path)

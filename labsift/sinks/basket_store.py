@@ -1,89 +1,80 @@
-"""A stored basket table that batches of new lab rows extend in place.
-
-Layout: Parquet, partitioned by the order date of the basket key. New rows mostly belong
-to recent orders (late results and corrections reach back weeks, not years), so a batch
-touches few date folders. A merge reads only the touched folders, unions each key's items
-with the batch's, and rewrites just those folders with dynamic partition overwrite.
-
-Merging is a set union, so merging one batch twice changes nothing; a stream that replays
-a batch after a restart cannot double-count. The merged folders are checkpointed to the
-session's reliable checkpoint folder before the rewrite, so the write never reads the
-files it replaces and a lost executor is recovered from the checkpoint, not from a
-half-rewritten folder.
+"""A stored basket table that batches of new lab rows extend.
+
+Layout: `data` has the baskets as Parquet, one folder per merge and order date; `versions`
+has a row for each date that a merge wrote. The latest merge of a date holds all its baskets.
+New rows mostly belong to recent orders, so a merge reads and writes few dates.
+
+A merge first writes its dates to a folder of its own, then adds one small file to
+`versions`. That file appears whole or not at all, and is the moment from which readers see
+the merge. A stop before it changes nothing; the rest it leaves is never read. Merging is a
+set union, so a stream that replays a batch after a restart changes nothing either. Folders
+that later merges replaced stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsift.schema import BASKET_KEY, ORDERED_AT
-from labsift.session import ensure_checkpoint_dir, path_exists
+from labsift.schema import BASKET_KEY, ORDERED_AT, PATIENT
+from labsift.session import path_exists
 
 DATE_COL = "order_date"
 
-
-def _with_date(b: DataFrame) -> DataFrame:
-    return b.select(*BASKET_KEY, "items", F.to_date(ORDERED_AT).alias(DATE_COL))
+_BASKETS = f"{PATIENT} string, {ORDERED_AT} timestamp_ntz, items array<string>, {DATE_COL} date"
+_VERSIONS = f"merge bigint, folder string, {DATE_COL} date"
 
 
-def _spread(df: DataFrame, n_dates: int) -> DataFrame:
-    """Rows grouped into write tasks by date and a hash of the basket key.
-
-    Each task writes the date folders it holds, so tasks should hold whole dates when
-    there are many small ones, and split a date when there are few large ones. With `t`
-    tasks and `d` touched dates, every date is spread over ceil(t / d) tasks.
-    """
-    tasks = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    salts = max(1, math.ceil(tasks / max(1, n_dates)))
-    salt = F.pmod(F.xxhash64(*BASKET_KEY), F.lit(salts))
-    return df.repartition(tasks, F.col(DATE_COL), salt)
+def _versions(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
+    """Latest merge and its folder by order date; as many as calendar days have orders."""
+    if not path_exists(spark, f"{path}/versions"):
+        return {}
+    written = spark.read.schema(_VERSIONS).parquet(f"{path}/versions")
+    latest = written.groupBy(DATE_COL).agg(F.max(F.struct("merge", "folder")).alias("last"))
+    return {str(r[DATE_COL]): tuple(r["last"]) for r in latest.collect()}
 
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.write.mode("overwrite").partitionBy(DATE_COL)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def _read(spark: SparkSession, path: str, versions: dict[str, tuple[int, str]]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], _BASKETS)
+    data = f"{path}/data"
+    dates = [f"{data}/folder={folder}/{DATE_COL}={date}" for date, (_, folder) in versions.items()]
+    return spark.read.schema(_BASKETS).option("basePath", data).parquet(*dates).select(*BASKET_KEY, "items", DATE_COL)
 
 
 def read_baskets(spark: SparkSession, path: str) -> DataFrame:
-    """The stored baskets: (Patient_MRN, Ordered_Datetime, items)."""
-    return spark.read.parquet(path).select(*BASKET_KEY, "items")
+    """The stored baskets: (Patient_MRN, Ordered_Datetime, items); none before a merge."""
+    return _read(spark, path, _versions(spark, path)).select(*BASKET_KEY, "items")
 
 
 def merge_baskets(spark: SparkSession, path: str, batch_baskets: DataFrame) -> int:
     """Merge baskets of a batch (key..., items) into the store at `path`.
 
-    Keys already stored get the union of items; new keys are inserted. Returns the
-    number of touched date folders.
+    Keys already stored get the union of items; new keys are inserted. One merge runs at a
+    time. Returns the number of order dates it wrote.
     """
-    batch = _with_date(batch_baskets).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = batch_baskets.select(*BASKET_KEY, "items", F.to_date(ORDERED_AT).alias(DATE_COL))
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # The touched dates are calendar days, bounded by the period the batch spans.
         dates = [r[0] for r in batch.select(DATE_COL).distinct().collect()]
         if not dates:
             return 0
-        if not path_exists(spark, path):
-            merged = batch.groupBy(DATE_COL, *BASKET_KEY).agg(
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
-            )
-            _write(_spread(merged.select(*BASKET_KEY, "items", DATE_COL), len(dates)), path, dynamic=False)
-            return len(dates)
-        stored = spark.read.parquet(path).where(F.col(DATE_COL).isin(dates))
+        versions = _versions(spark, path)
+        touched = {str(d): versions[str(d)] for d in dates if str(d) in versions}
         merged = (
-            stored.select(*BASKET_KEY, "items", DATE_COL)
+            _read(spark, path, touched)
             .unionByName(batch)
             .groupBy(DATE_COL, *BASKET_KEY)
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-            .select(*BASKET_KEY, "items", DATE_COL)
         )
-        ensure_checkpoint_dir(spark)
-        merged = _spread(merged, len(dates)).checkpoint(eager=True)
-        _write(merged, path, dynamic=True)
+        number, folder = max((n for n, _ in versions.values()), default=0) + 1, uuid.uuid4().hex
+        # Few tasks per date keep files large; Spark splits dates that are too large for one.
+        merged.hint("rebalance", DATE_COL).write.partitionBy(DATE_COL).parquet(f"{path}/data/folder={folder}")
+        switch = spark.createDataFrame([(number, folder, d) for d in dates], _VERSIONS)
+        switch.repartition(1).write.mode("append").parquet(f"{path}/versions")
         return len(dates)
     finally:
         batch.unpersist()

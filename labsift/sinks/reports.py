@@ -54,6 +54,10 @@ def write_lines(lines: DataFrame, path: str, partition_by: str | None = None) ->
     writer.text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text report back as a `line` column (plus any partition column)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, path: str, partition_by: str | None = None) -> DataFrame:
+    """Read a text report back as a `line` column, and the column it is partitioned by."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    if partition_by and partition_by not in lines.columns:
+        # A report without lines has no folder that would name the column.
+        lines = lines.withColumn(partition_by, F.lit(None).cast("string"))
+    return lines

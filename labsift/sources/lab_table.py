@@ -53,7 +53,8 @@ def jdbc_options(
 ) -> dict[str, str]:
     """Options of a JDBC read, split into `num_partitions` ranges of a numeric, date or
     timestamp column when bounds are given."""
-    opts = {"url": url, "dbtable": table}
+    # Order times have no zone; without this they would be read in the zone of the JVM.
+    opts = {"url": url, "dbtable": table, "preferTimestampNTZ": "true"}
     if user is not None:
         opts["user"] = user
     if password is not None:

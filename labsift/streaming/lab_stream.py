@@ -86,7 +86,7 @@ def _run(
 
 def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
     def handler(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.repartition(1).write.mode("overwrite").parquet(path)
 
     return handler
 
@@ -175,33 +175,36 @@ def rules_refresh_stream(
     refresh_every: int = 1,
     trigger: dict | None = None,
 ) -> DataFrame | StreamingQuery:
-    """Merge each batch into the basket store and, every `refresh_every` batches and at
-    the end, recompute itemsets and measured rules over all stored baskets."""
+    """Merge each batch into the basket store and recompute itemsets and measured rules over
+    all stored baskets every `refresh_every` batches, and at the end for the batches since."""
     if refresh_every < 1:
         raise ValueError("refresh_every must be at least 1")
+    merged = {"since_refresh": 0}
 
     def refresh() -> None:
+        merged["since_refresh"] = 0
         stored = read_baskets(spark, store)
         n = stored.count()
         if n == 0:
             return
         sets = frequent_itemsets(stored, min_support, n_baskets=n)
-        rules_with_measures(sets, n_baskets=n, min_confidence=min_confidence).coalesce(1).write.mode(
+        rules_with_measures(sets, n_baskets=n, min_confidence=min_confidence).repartition(1).write.mode(
             "overwrite"
         ).parquet(output)
         sets.unpersist()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_baskets(spark, store, baskets(batch))
-        if (batch_id + 1) % refresh_every == 0:
+        merged["since_refresh"] += 1
+        if merged["since_refresh"] >= refresh_every:
             refresh()
 
     running = _run(stream, checkpoint, upsert, "append", trigger)
     if running:
         return running
-    if path_exists(spark, store):
+    # Rules may also be missing because a run stopped between a merge and its refresh.
+    if merged["since_refresh"] or not path_exists(spark, output):
         refresh()
     if not path_exists(spark, output):
         return spark.createDataFrame([], RULE_SCHEMA)
-    return spark.read.parquet(output)
-
+    return spark.read.schema(RULE_SCHEMA).parquet(output)

@@ -109,9 +109,31 @@ def test_top_items_ties_by_name(spark):
 def test_hot_key_is_pre_aggregated(spark, data_dir):
     from labsift.plans.tables import lab
 
-    plan = physical_plan(B.order_lists(lab(spark, f"{data_dir}/sf0.001")))
-    # Repeated pairs are counted per key before the list is built.
-    assert plan.count("HashAggregate") >= 2 or plan.count("ObjectHashAggregate") >= 1
+    rows = lab(spark, f"{data_dir}/sf0.001")
+    # Repeated pairs are counted in the map tasks, before the first shuffle.
+    assert "partial_count" in physical_plan(B.order_lists(rows)).split("Exchange")[-1]
+    assert "partial_collect_set" in physical_plan(B.baskets(rows)).split("Exchange")[-1]
+
+
+def test_number_of_shuffles(spark, data_dir):
+    from labsift.plans.tables import lab
+
+    rows = lab(spark, f"{data_dir}/sf0.001")
+    assert physical_plan(B.baskets(rows)).count("Exchange hashpartitioning") == 1
+    assert physical_plan(B.count_items(B.basket_items(rows))).count("Exchange hashpartitioning") == 2
+
+
+def test_basket_key_text_ignores_the_session_zone(spark, lab_df):
+    import datetime
+
+    rows = lab_df([lab_row("1", "A", at=datetime.datetime(2024, 3, 10, 2, 30))])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert B.order_lists(rows).first()["basket_key"].endswith("::2024-03-10 02:30:00.0")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_order_merges(lab_df):

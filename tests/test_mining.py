@@ -11,7 +11,7 @@ def itemsets(df, key=()):
     return {(tuple(r[k] for k in key), tuple(r.items)): r.freq for r in df.collect()}
 
 
-@pytest.mark.parametrize("method", ["fpgrowth", "subsets", "levelwise"])
+@pytest.mark.parametrize("method", ["fpgrowth", "levelwise"])
 def test_fixture_itemsets(lab_df, basket_rows, method):
     got = itemsets(M.frequent_itemsets(B.baskets(lab_df(basket_rows)), 0.2, method=method))
     cbc = "CBC & Differential"
@@ -22,7 +22,7 @@ def test_fixture_itemsets(lab_df, basket_rows, method):
     }
 
 
-@pytest.mark.parametrize("method", ["fpgrowth", "subsets", "levelwise"])
+@pytest.mark.parametrize("method", ["fpgrowth", "levelwise"])
 def test_threshold_is_ceiling_in_doubles(spark, method):
     # 100 baskets; "x" is in 7, "y" in 8. With support 0.07 the threshold is 8.
     rows = [(["x"] if i < 7 else ["y"] if i < 15 else ["z"],) for i in range(100)]
@@ -31,7 +31,7 @@ def test_threshold_is_ceiling_in_doubles(spark, method):
     assert ((), ("x",)) not in got and got[((), ("y",))] == 8
 
 
-@pytest.mark.parametrize("method", ["fpgrowth", "subsets", "levelwise"])
+@pytest.mark.parametrize("method", ["fpgrowth", "levelwise"])
 def test_empty_input_gives_no_itemsets(spark, method):
     b = spark.createDataFrame([], "items array<string>")
     assert M.frequent_itemsets(b, 0.05, method=method).count() == 0
@@ -41,8 +41,8 @@ def test_methods_agree_on_real_baskets(spark, data_dir):
     from labsift.plans.tables import lab
 
     b = B.baskets(lab(spark, f"{data_dir}/odd")).cache()
-    results = [itemsets(M.frequent_itemsets(b, 0.03, method=m)) for m in ("fpgrowth", "subsets", "levelwise")]
-    assert results[0] == results[1] == results[2]
+    results = [itemsets(M.frequent_itemsets(b, 0.03, method=m)) for m in ("fpgrowth", "levelwise")]
+    assert results[0] == results[1]
     assert len(results[0]) > 20
 
 
@@ -51,7 +51,7 @@ def test_grouped_equals_each_group_alone(spark, data_dir):
 
     rows = lab(spark, f"{data_dir}/sf0.001").withColumn("site", F.col("Resulting_Lab_Code")).where("site is not null")
     b = B.baskets(rows, key=["site", "Patient_MRN", "Ordered_Datetime"]).cache()
-    for method in ("auto", "subsets", "levelwise"):
+    for method in ("auto", "levelwise"):
         grouped = itemsets(M.frequent_itemsets(b, 0.05, group_cols=["site"], method=method), ("site",))
         sites = {k[0][0] for k in grouped}
         for site in sites:
@@ -81,9 +81,14 @@ def test_bad_support_is_rejected(spark):
 def test_sample_keeps_supports_close(spark, data_dir):
     from labsift.plans.tables import lab
 
-    b = B.baskets(lab(spark, f"{data_dir}/sf0.01")).cache()
+    items = B.basket_items(lab(spark, f"{data_dir}/sf0.01"))
+    b = B.baskets_from_items(items).cache()
+    drawn = B.baskets_from_items(M.sample_basket_rows(items, 0.5, seed=3))
+    # Every sampled basket is whole.
+    assert drawn.exceptAll(b).isEmpty()
+    assert 0.45 < drawn.count() / b.count() < 0.55
     full = {tuple(r.items): r.support for r in M.frequent_itemsets(b, 0.1).collect()}
-    sample = {tuple(r.items): r.support for r in M.frequent_itemsets(M.sample_baskets(b, 0.5, seed=3), 0.1).collect()}
+    sample = {tuple(r.items): r.support for r in M.frequent_itemsets(drawn, 0.1).collect()}
     for items, support in full.items():
         if support > 0.12:
             assert items in sample

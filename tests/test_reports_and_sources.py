@@ -64,15 +64,16 @@ def test_reader_casts_timestamps(spark, tmp_path, lab_df):
 
 
 def test_jdbc_options_split_the_read():
-    opts = jdbc_options("jdbc:x://h/db", "dbo.LabTest10k", "u", "p", partition_column="Ordered_Datetime",
+    opts = jdbc_options("jdbc:x://h/db", "lab.results_10k", "u", "p", partition_column="Ordered_Datetime",
                         lower_bound="2023-01-01", upper_bound="2025-01-01", num_partitions=16)
     assert opts["numPartitions"] == "16" and opts["partitionColumn"] == "Ordered_Datetime"
-    assert opts["dbtable"] == "dbo.LabTest10k"
+    assert opts["dbtable"] == "lab.results_10k"
+    assert opts["preferTimestampNTZ"] == "true"
     with pytest.raises(ValueError):
         jdbc_options("jdbc:x://h/db", "t", partition_column="a", num_partitions=4)
-    source = jdbc_source("jdbc:x://h/db", "dbo.LabTest", user="u", password="p",
+    source = jdbc_source("jdbc:x://h/db", "lab.results_", user="u", password="p",
                          partition_column="Order_Number", lower_bound=0, upper_bound=10**12, num_partitions=8)
-    assert source.table_ref("10k") == "dbo.LabTest10k"
+    assert source.table_ref("10k") == "lab.results_10k"
     assert source.options["numPartitions"] == "8" and "dbtable" not in source.options
 
 

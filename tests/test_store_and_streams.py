@@ -122,3 +122,27 @@ def test_running_stream_returns_its_query(spark, arriving, tmp_path):
         assert spark.read.parquet(str(tmp_path / "o")).count() > 0
     finally:
         query.stop()
+
+
+def test_merge_ignores_what_stopped_merges_left(spark, data_dir, tmp_path):
+    rows = lab(spark, f"{data_dir}/sf0.001")
+    store, cols = tmp_path / "store", ["Patient_MRN", "Ordered_Datetime", "items"]
+    # A first write that stopped early, and one that stopped before its switch.
+    (store / "versions" / "_temporary").mkdir(parents=True)
+    left = store / "data" / "folder=left" / "order_date=2024-01-01"
+    left.mkdir(parents=True)
+    B.baskets(rows).limit(5).write.mode("overwrite").parquet(str(left))
+    assert read_baskets(spark, str(store)).count() == 0
+    merge_baskets(spark, str(store), B.baskets(rows))
+    assert as_set(read_baskets(spark, str(store)), cols) == as_set(B.baskets(rows), cols)
+
+
+def test_rules_are_mined_once_per_interval(spark, arriving, tmp_path, monkeypatch):
+    mined = []
+    mine = ST.frequent_itemsets
+    monkeypatch.setattr(ST, "frequent_itemsets", lambda *a, **k: mined.append(1) or mine(*a, **k))
+    landing, paths = stage(arriving, tmp_path, 4), [str(tmp_path / x) for x in ("store", "rules", "ckpt")]
+    ST.rules_refresh_stream(spark, ST.read_lab_stream(spark, landing, max_files_per_trigger=1), *paths, refresh_every=2)
+    assert len(mined) == 2
+    ST.rules_refresh_stream(spark, ST.read_lab_stream(spark, landing), *paths, refresh_every=2)
+    assert len(mined) == 2
