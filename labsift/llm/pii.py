@@ -55,7 +55,7 @@ LEAST_CASES = 20
 FEATURES = (
     "kind", "digits", "length", "others", "dots", "plus", "brackets", "letters",
     "after_space", "before_space", "cue", "digits_before",
-)
+)
 _CUE = r"(?i)mail|tel|phone|fon|call|card|karte|carte|tarjeta|\bip\b|contact"
 
 
@@ -148,7 +148,7 @@ def _candidates(text: Column) -> Column:
             kind, digits, F.length(hit), F.length(hit) - digits, dots, hit.startswith("+"), hit.contains("("),
             letters, x["before"].rlike(r"(^|\s)$"), x["after"].rlike(r"^(\s|$)"), x["before"].rlike(_CUE),
             F.length(_digits(x["before"])),
-        ]
+        ]
         features = F.array(*[v.cast("int").cast("double") for v in values])
         return F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end"), features.alias("features"))
 
