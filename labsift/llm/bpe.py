@@ -32,7 +32,7 @@ PATTERN = (
 
 #: Words that are merged side by side, and words whose tokens are put together at once.
 MERGED_AT_ONCE = 4_000
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 200_000
 
 _NEVER = np.iinfo(np.int32).max
 
@@ -82,7 +82,7 @@ class Codec:
                 a, b = ids.get(token[:cut]), ids.get(token[cut:])
                 if a is not None and b is not None:
                     found[a << 32 | b] = rank
-        bits = max(8, (len(found) * 8).bit_length())
+        bits = max(8, (len(found) * 2).bit_length())
         pairs, tokens = np.full(1 << bits, -1), np.full(1 << bits, _NEVER, np.int32)
         for pair, slot in zip(found, _slot(np.array([*found], np.int64), bits).tolist(), strict=True):
             while pairs[slot] >= 0:
@@ -199,14 +199,16 @@ class Codec:
         for lists in batches:
             words = lists.flatten().dictionary_encode()
             tokens, starts, sizes = self.word_tokens(words.dictionary.cast(pa.binary()).to_pylist())
-            place = words.indices.to_numpy()
-            ends = np.concatenate([[0], np.cumsum(sizes[place])])
-            last = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
-            parts = [tokens[:0]]
+            place, sizes = words.indices.to_numpy(), sizes.astype(np.int32)
+            parts, ends, before = [tokens[:0]], [np.zeros(1, np.int64)], 0
             for start in range(0, len(place), WORDS_AT_ONCE):
                 some = place[start : start + WORDS_AT_ONCE]
                 parts.append(tokens[_spread(starts[some], sizes[some])])
-            offsets = np.concatenate([[0], ends[last]]).astype(np.int32)
+                ends.append(before + np.cumsum(sizes[some], dtype=np.int64))
+                before = int(ends[-1][-1])
+            last = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
+            offsets = np.concatenate([[0], np.concatenate(ends)[last]]).astype(np.int32)
+            del words, place, ends
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
 
     def decode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsift.llm import bpe, language, mixing, pii, quality, sharding, simhash, topk
+from labsift.llm import bpe, language, mixing, paragraphs, pii, quality, sharding, simhash, topk
 from labsift.llm.common import settle
 
 #: Vocabulary within the folder that TOKENIZER_DIR names.
@@ -118,6 +118,11 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that repeat within or across texts, and which of them can be removed."""
+    return paragraphs.repeated_paragraphs(documents(spark, folder))
+
+
 def training_tokens(docs: DataFrame) -> DataFrame:
     """Token digests of texts that are ready for training."""
     return _tokens(docs, None)
