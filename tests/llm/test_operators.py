@@ -14,7 +14,7 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     texts = [" ".join(word() for _ in range(rng.randrange(200))) for _ in range(40)]
     for i, passage in ((3, long), (17, long), (5, short), (23, short)):
         texts[i] = f"{texts[i]} {passage} {word()} {word()}"
-    rows = [*enumerate(texts), (40, None), (41, ""), (None, long)]
+    rows = [*enumerate(texts), (40, None), (41, ""), (42, "two words"), (None, long)]
     found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"] for r in found} == {3, 17}
     assert {r["doc_id"] for r in found if r["removed"]} == {17}
