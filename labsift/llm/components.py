@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsift.llm.common import settle
 
 
+def forest(pairs: np.ndarray, n: int) -> np.ndarray:
+    """For each of n nodes the smallest one that pairs connect it with."""
+    root = np.arange(n)
+    while len(pairs):
+        a, b = root[pairs[:, 0]], root[pairs[:, 1]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        pairs = pairs[root[pairs[:, 0]] != root[pairs[:, 1]]]
+    return root
+
+
 def _towards_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     """Links every neighbour of a node to the smallest node known there.
 

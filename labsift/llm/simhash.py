@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsift.llm.common import settle
-from labsift.llm.components import components
+from labsift.llm.components import components, forest
 
 BITS = 64
 
@@ -112,18 +112,6 @@ def _shared(rest: np.ndarray, left: np.ndarray, owner: np.ndarray, bits: int) ->
     yield pairs[pairs[:, 0] != pairs[:, 1]]
 
 
-def _forest(pairs: np.ndarray, n: int) -> np.ndarray:
-    """For each of n nodes the smallest one that pairs connect it with."""
-    root = np.arange(n)
-    while len(pairs):
-        a, b = root[pairs[:, 0]], root[pairs[:, 1]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
-        pairs = pairs[root[pairs[:, 0]] != root[pairs[:, 1]]]
-    return root
-
-
 def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b) links that connect all fingerprints at most `max_bits` apart, and no others.
 
@@ -146,7 +134,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
         found = [*_shared(rest, radius - used, np.arange(len(rest)), tail)]
         pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
         near = np.bitwise_count(all_bits[pairs[:, 0]] ^ all_bits[pairs[:, 1]]) <= max_bits
-        root = _forest(pairs[near], len(rest))
+        root = forest(pairs[near], len(rest))
         own = np.flatnonzero(root != np.arange(len(rest)))
         signed = all_bits.view(np.int64)
         return pa.table({"a": signed[own], "b": signed[root[own]]})

@@ -2,7 +2,10 @@
 
 import random
 
+import numpy as np
+
 from labsift.llm import paragraphs, pii, quality, simhash
+from labsift.llm.components import components
 from labsift.llm.quotes import conversations
 
 
@@ -20,6 +23,26 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert {r["doc_id"] for r in found if r["removed"]} == {17}
 
 
+def test_similar_contents_are_linked_as_all_pairs_would(spark):
+    rng = np.random.default_rng(3)
+    # Made-up shingles: variants of a few contents, some with repeated shingles, in three bands.
+    rows = []
+    for i in range(240):
+        row = np.arange(20) + 100 * (i % 4)
+        row[rng.choice(20, rng.integers(0, 5), replace=False)] = rng.integers(1000, 1010)
+        rows.append((i % 3, i, row.tolist()))
+    least = {i: i for _, i, _ in rows}
+    similar = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    near = [(i, j) for b, i, x in rows for c, j, y in rows if b == c and i < j and similar({*x}, {*y})]
+    while any(least[i] != least[j] for i, j in near):
+        for i, j in near:
+            least[i] = least[j] = min(least[i], least[j])
+    df = spark.createDataFrame(rows, "band long, content long, shingles array<long>")
+    for block_rows in (7, 1000):
+        found = components(paragraphs.similar_contents(df, block_rows)).collect()
+        assert {r["node"]: r["component"] for r in found} == {i: least[i] for pair in near for i in pair}
+
+
 def test_replies_follow_their_originals(spark):
     rows = [
         (1, "user", "Where is it?"),
