@@ -24,6 +24,7 @@ JOBS = [
     jobs.nearest_vectors,
     jobs.personal_data,
     jobs.near_duplicate_texts,
+    jobs.repeated_passages,
     corpus_pipeline.run,
 ]
 
