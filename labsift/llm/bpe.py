@@ -30,8 +30,8 @@ PATTERN = (
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 
-#: Most rows that are sent to Python at once.
-BATCH_ROWS = 1_500
+#: Bytes of words or tokens that are sent to Python at once, about; a longer text is on its own.
+BATCH_BYTES = 4 << 20
 
 #: Words that are merged side by side, and words whose tokens are put together at once.
 MERGED_AT_ONCE = 4_000
@@ -229,10 +229,9 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFr
     """The rows with `token_ids`, the text's tokens; an empty list for null and empty texts.
 
     Words and tokens of a batch take several times the memory of its texts, so the session
-    is set to send at most BATCH_ROWS rows to Python at once.
+    is set to send no more than about BATCH_BYTES to Python at once, however long texts are.
     """
-    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    df.sparkSession.conf.set(batch_rows, min(BATCH_ROWS, int(df.sparkSession.conf.get(batch_rows))))
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     codec = Codec(ranks).ready()
     words = F.regexp_extract_all(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0))
 
