@@ -12,20 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labsift.llm.common import settle
+from labsift.llm.common import let, settle
 
 _MARKS = r"^(\s*>)+"
 
 
 def _level(line: Column) -> Column:
     """Number of quote signs before a line's text."""
-    return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"[^>]+", ""))
+    marks = F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"[^>]+", "")
+    return F.when(line.contains(">"), F.length(marks)).otherwise(0)
 
 
 def _normal(lines: Column) -> Column:
     """Hash of lines without regard to case, white space and empty lines; null if none is left."""
     joined = F.trim(F.regexp_replace(F.lower(F.array_join(lines, " ")), r"[\s>]+", " "))
-    return F.when(joined != "", F.sha2(joined, 256))
+    return let(joined, lambda x: F.when(x != "", F.sha2(x, 256)))
 
 
 def parsed(df: DataFrame, text: str = "text") -> DataFrame:
@@ -36,7 +37,7 @@ def parsed(df: DataFrame, text: str = "text") -> DataFrame:
     """
     lines = F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), "\n")
     placed = df.withColumn("__lines", F.transform(lines, lambda x: F.struct(_level(x).alias("level"), x.alias("line"))))
-    said = lambda x: F.regexp_replace(x["line"], r"[\s>]+", "") != ""
+    said = lambda x: x["line"].rlike(r"[^\s>]")
     at = lambda keep: F.transform(F.filter("__lines", lambda x: keep(x["level"])), lambda x: x["line"])
     # Levels stay in the hash, so a quote isn't taken for something the author wrote.
     depths = lambda least: F.transform(
