@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, card numbers and phone numbers in their exact format are
 always found. Generators with a high recall propose further, overlapping spans that look
 like one of these kinds. Gradient-boosted trees score them by format and context. They learn
-from the texts themselves: a candidate that holds a span in exact format is a positive
-example. A threshold per kind, calibrated on texts that the trees haven't seen, selects
-candidates only where nearly all of that score are personal data.
+from the texts themselves: spans in exact format are written in another way, in their place,
+and candidates that hold one are positive examples. So are candidates that show by their form
+or a word before them what they are. A threshold per kind, calibrated on texts that the trees
+haven't seen, selects candidates only where nearly all of that score are personal data.
 
 Model and formats are expressions over the text's own row: no text is shuffled.
 """
@@ -40,10 +41,12 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 #: Candidates by kind; numbers are told apart by their form.
 _OUTSIDE = r"\x20\x09-\x0D@,;:<>()\[\]"
 CANDIDATES = {
-    "address": _FRESH.format(_OUTSIDE) + rf"[^{_OUTSIDE}]++(?:@|\x20?[\[(]at[\])]\x20?)[^{_OUTSIDE}]++",
+    "address": _FRESH.format("^" + _OUTSIDE) + rf"[^{_OUTSIDE}]++(?:@|\x20?[\[(]at[\])]\x20?)[^{_OUTSIDE}]++",
     "grouped": r"\+?\(?[0-9](?:[\x20().,:/-]{0,3}+[0-9]){6,}+",
     "plain": r"[0-9]{9,}+",
+    "dotted": r"(?<![0-9])[0-9]{1,3}+(?:\x20?[\[(]?\.[\])]?\x20?[0-9]{1,3}+){3}(?![0-9])",
 }
+_FOUR_BYTES = rf"^{_BYTE}(?:\x20?[\[(]?\.[\])]?\x20?{_BYTE}){{3}}$"
 
 #: Most texts, about, that the model learns from; a fixed share of them calibrates it.
 SAMPLE_TEXTS = 20_000
@@ -133,8 +136,22 @@ def _overlaps(spans: Column, x: Column) -> Column:
     return F.exists(spans, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
 
 
-def _candidates(text: Column) -> Column:
-    """Proposed spans as (start, kind, end, features)."""
+def _is_evident(kind: Column, hit: Column, before: Column) -> Column:
+    """Whether a candidate's form, or a word before it, shows that it is personal data."""
+    digits = F.length(_digits(hit))
+    fours = hit.rlike(r"^[0-9]{4}([^0-9]{1,3})[0-9]{4}\1[0-9]{4}\1[0-9]{2,7}$")
+    called = before.rlike(r"(?i)(?:tel|phone|fon|fax|call|mobil)[^0-9]{0,12}$") & digits.between(7, 15)
+    grouped = hit.rlike(r"^(?:(?:00)?[0-9]{1,3}[\x20.-])?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}$")
+    return (
+        F.when(kind == 0, hit.rlike(rf"[{_LOCAL}]\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+\.[A-Za-z]{{2}}"))
+        .when(kind == 1, hit.rlike(r"[\[(]\.[\])]"))
+        .when(kind == 2, F.when(fours, _is_valid("card", hit)).otherwise(False))
+        .otherwise(called | grouped)
+    )
+
+
+def _candidates(text: Column, judged: bool = False) -> Column:
+    """Proposed spans as (start, kind, end, features), if `judged` with `evident`, too."""
 
     def featured(name: str, x: Column) -> Column:
         hit, digits = x["hit"], F.length(_digits(x["hit"]))
@@ -142,7 +159,7 @@ def _candidates(text: Column) -> Column:
         if name == "address":
             kind = F.lit(0)
         else:
-            kind = F.when(dots == 3, 1).when(hit.rlike(r"^\+|[()/]"), 3).otherwise(2)
+            kind = F.when(hit.rlike(_FOUR_BYTES), 1).when((digits < 14) | hit.rlike(r"^\+|^00|[()]"), 3).otherwise(2)
         letters = F.length(F.regexp_replace(hit, r"\P{L}+", ""))
         values = [
             kind, digits, F.length(hit), F.length(hit) - digits, dots, hit.startswith("+"), hit.contains("("),
@@ -150,12 +167,62 @@ def _candidates(text: Column) -> Column:
             F.length(_digits(x["before"])),
         ]
         features = F.array(*[v.cast("int").cast("double") for v in values])
-        return F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end"), features.alias("features"))
+        evident = [_is_evident(kind, hit, x["before"]).alias("evident")] if judged else []
+        return F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end"), features.alias("features"), *evident)
 
     of = lambda name: F.transform(_spans(text, CANDIDATES[name]), lambda x: featured(name, x))
     proposed = [of(name) for name in CANDIDATES]
-    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,features:array<double>>>)")
-    return F.when(text.rlike(r"[0-9]{3}|@|[\[(]at[\])]"), F.concat(*proposed)).otherwise(none)
+    fields = "start:int,kind:int,end:int,features:array<double>" + ",evident:boolean" * judged
+    none = F.expr(f"cast(array() as array<struct<{fields}>>)")
+    return F.when(text.rlike(r"[0-9]|@|[\[(]at[\])]"), F.concat(*proposed)).otherwise(none)
+
+
+def _otherwise_written(kind: Column, hit: Column) -> Column:
+    """Data in exact format in one of several other ways, which its hash chooses."""
+    digits, bare = _digits(hit), F.regexp_replace(hit, r"^\+", "")
+    groups = lambda size, gap: F.regexp_replace(digits, f"([0-9]{{{size}}})(?=[0-9])", f"$1{gap}")
+    ways = [
+        [F.regexp_replace(hit, "@", mark) for mark in (" (at) ", "(at)", " [at] ", "[at]")],
+        [F.regexp_replace(hit, r"\.", dot) for dot in ("[.]", "(.)", ". ", " . ")],
+        [groups(4, gap) for gap in (".", "/", "  ", " - ")],
+        [bare, F.concat(F.lit("00"), bare), digits, F.regexp_replace(bare, "[^0-9]+", " "), groups(2, " "), groups(3, ".")],
+    ]
+    chosen = [F.get(F.array(*w), F.pmod(F.xxhash64(hit), F.lit(len(w))).cast("int")) for w in ways]
+    return F.when(kind == 0, chosen[0]).when(kind == 1, chosen[1]).when(kind == 2, chosen[2]).otherwise(chosen[3])
+
+
+def _rewritten(text: Column, spans: Column) -> Column:
+    """The text with its spans written otherwise, and where they are then: (at, text, spans)."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"), F.expr(_NO_SPANS).alias("spans"))
+
+    def add(acc: Column, x: Column) -> Column:
+        ahead = F.concat(acc["text"], F.substring(text, acc["at"] + 1, x["start"] - acc["at"]))
+        other = _otherwise_written(x["kind"], F.substring(text, x["start"] + 1, x["end"] - x["start"]))
+
+        def joined(y: Column) -> Column:
+            begin = F.length(y["ahead"])
+            span = F.struct(begin.alias("start"), x["kind"].alias("kind"), (begin + F.length(y["other"])).alias("end"))
+            spans = F.concat(acc["spans"], F.array(span))
+            return F.struct(x["end"].alias("at"), F.concat(y["ahead"], y["other"]).alias("text"), spans.alias("spans"))
+
+        return F.when(x["start"] >= acc["at"], let(F.struct(ahead.alias("ahead"), other.alias("other")), joined)).otherwise(acc)
+
+    def done(acc: Column) -> Column:
+        whole = F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text)))
+        return F.struct(acc["at"].alias("at"), whole.alias("text"), acc["spans"].alias("spans"))
+
+    return F.aggregate(spans, start, add, done)
+
+
+def _cases(texts: DataFrame) -> DataFrame:
+    """(label, held_out, features) of all candidates that exact formats leave to the model."""
+    whole = texts.select(F.expr("pmod(xxhash64(text), 3) = 0").alias("held_out"), "text", _exact(F.col("text")).alias("spans"))
+    other = whole.select("held_out", _rewritten(F.col("text"), F.col("spans")).alias("other")).select("held_out", "other.*")
+    seen = other.select("held_out", "spans", _exact(F.col("text")).alias("exact"), _candidates(F.col("text"), judged=True).alias("x"))
+    left = seen.select("held_out", "spans", F.explode(F.filter("x", lambda x: ~_overlaps(F.col("exact"), x))).alias("x"))
+    holds = F.exists("spans", lambda y: (y["kind"] == F.col("x.kind")) & (y["start"] < F.col("x.end")) & (F.col("x.start") < y["end"]))
+    features = [F.col("x.features")[i].alias(name) for i, name in enumerate(FEATURES)]
+    return left.select((holds | F.col("x.evident")).cast("double").alias("label"), "held_out", *features)
 
 
 def _tree(lines: list[str], features: Column) -> Column:
@@ -193,16 +260,7 @@ def fit_selector(df: DataFrame, text: str = "text", sample_texts: int = SAMPLE_T
     """A selector that learns from about `sample_texts` of the texts, or fewer."""
     share = min(1.0, sample_texts / max(df.count(), 1))
     sample = df.select(F.col(text).cast("string").alias("text")).where("text is not null").sample(share, seed=11)
-    seen = sample.select(_exact(F.col("text")).alias("exact"), _candidates(F.col("text")).alias("x"), F.xxhash64("text").alias("h"))
-    cases = seen.select("exact", "h", F.explode("x").alias("x"))
-    right = F.exists("exact", lambda y: (y["kind"] == F.col("x.kind")) & (y["start"] < F.col("x.end")) & (F.col("x.start") < y["end"]))
-    cases = settle(
-        cases.select(
-            right.cast("double").alias("label"),
-            F.expr("pmod(h, 3) = 0").alias("held_out"),
-            *[F.col("x.features")[i].alias(name) for i, name in enumerate(FEATURES)],
-        )
-    )
+    cases = settle(_cases(sample))
     learned = cases.where("not held_out")
     if learned.select("label").distinct().count() < 2:
         return Selector()

@@ -84,3 +84,23 @@ def test_redaction(spark):
     assert rows[1]["text"] == "é <email>, <ip> or <phone>"
     assert rows[1]["exact_spans"] == "x"
     assert rows[2]["text"] is None
+
+
+def test_personal_data_outside_exact_formats_is_redacted(spark):
+    rng = random.Random(6)
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    # Made-up addresses and numbers; the dates and keys are no personal data.
+    texts = []
+    for _ in range(900):
+        date = f"20{number(2)}-01-1{number(1)} 12:3{number(1)}:{number(2)}"
+        phone = f"+1 ({number(3)}) 555-{number(4)}"
+        texts.append(f"{word()} {word()}@{word()}.org {word()} {phone} {word()} {date} {word()} key{number(12)}x")
+    other = {
+        "write to jane.roe (at) host.org today": "write to <email> today",
+        "you reach 1 (323) 555-9830 now": "you reach <phone> now",
+        "it was 2024-01-15 12:30:45 then": "it was 2024-01-15 12:30:45 then",
+    }
+    rows = [*enumerate(texts), *enumerate(other, 1000)]
+    redacted = pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000")
+    assert [r["text"] for r in redacted.orderBy("doc_id").collect()] == [*other.values()]
