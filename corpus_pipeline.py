@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token digests of the mixed documents."""
+    """Token ids of the mixed documents."""
     return jobs.training_tokens(docs)
 
 

@@ -1,7 +1,7 @@
 """The corpus operators over a folder of Parquet tables, each as a function of (spark, folder).
 
 Results are digests that are easy to compare: the operators' texts, spans and tokens are
-hashed or counted here. `documents` has doc_id, text, lang and source, `embeddings` has
+hashed or counted here, but for `training_tokens`, which has the tokens. `documents` has doc_id, text, lang and source, `embeddings` has
 vec_id and embedding.
 """
 
@@ -73,20 +73,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def _tokens(docs: DataFrame, ranks_file: str | None) -> DataFrame:
     ranks = bpe.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     tokens = bpe.encode(docs, ranks).select("doc_id", "token_ids")
+    decoded = F.sha2(bpe.decoded(F.col("token_ids"), ranks), 256)
+    return tokens.select("doc_id", "token_ids", decoded.alias("decoded_sha256"))
+
+
+def token_digests(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Number and hash of each text's tokens, and hash of the text decoded from them."""
+    tokens = _tokens(documents(spark, folder).select("doc_id", "text"), ranks_file)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 
-def token_digests(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
-    """Number and hash of each text's tokens, and hash of the text decoded from them."""
-    return _tokens(documents(spark, folder).select("doc_id", "text"), ranks_file)
-
-
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
@@ -124,5 +126,5 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_tokens(docs: DataFrame) -> DataFrame:
-    """Token digests of texts that are ready for training."""
+    """Token ids of texts that are ready for training, and the hash of the text they decode to."""
     return _tokens(docs, None)

@@ -131,6 +131,15 @@ def test_tokens_are_those_of_a_public_encoder(spark, folder, docs):
         assert tuple(r)[1:] == (len(ids), sha(" ".join(map(str, ids)).encode()), sha(text.encode()))
 
 
+def test_encoded_documents_have_their_tokens(spark, folder):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANKS_FILE))
+    pieces = {rank: token for token, rank in ranks.items()}
+    texts = {1: "Tokens of a text, 123 of them", 2: ""}
+    df = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    rows = corpus_pipeline.encode(spark, df, folder).collect()
+    assert {r["doc_id"]: b"".join(pieces[i] for i in r["token_ids"]).decode() for r in rows} == texts
+
+
 def test_nearest_vectors(spark, folder):
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").collect()
     ids = np.array([r["vec_id"] for r in vectors])
