@@ -48,7 +48,7 @@ CANDIDATES = {
 }
 _FOUR_BYTES = rf"^{_BYTE}(?:\x20?[\[(]?\.[\])]?\x20?{_BYTE}){{3}}$"
 
-#: Most texts, about, that the model learns from; a fixed share of them calibrates it.
+#: Most texts, about, that the model learns from. A fixed share of all texts calibrates it.
 SAMPLE_TEXTS = 20_000
 
 #: Share of personal data that a selected score must have, and least candidates to tell it.
@@ -215,14 +215,14 @@ def _rewritten(text: Column, spans: Column) -> Column:
 
 
 def _cases(texts: DataFrame) -> DataFrame:
-    """(label, held_out, features) of all candidates that exact formats leave to the model."""
-    whole = texts.select(F.expr("pmod(xxhash64(text), 3) = 0").alias("held_out"), "text", _exact(F.col("text")).alias("spans"))
-    other = whole.select("held_out", _rewritten(F.col("text"), F.col("spans")).alias("other")).select("held_out", "other.*")
-    seen = other.select("held_out", "spans", _exact(F.col("text")).alias("exact"), _candidates(F.col("text"), judged=True).alias("x"))
-    left = seen.select("held_out", "spans", F.explode(F.filter("x", lambda x: ~_overlaps(F.col("exact"), x))).alias("x"))
+    """(label, features) of all candidates that exact formats leave to the model."""
+    whole = texts.select("text", _exact(F.col("text")).alias("spans"))
+    other = whole.select(_rewritten(F.col("text"), F.col("spans")).alias("other")).select("other.*")
+    seen = other.select("spans", _exact(F.col("text")).alias("exact"), _candidates(F.col("text"), judged=True).alias("x"))
+    left = seen.select("spans", F.explode(F.filter("x", lambda x: ~_overlaps(F.col("exact"), x))).alias("x"))
     holds = F.exists("spans", lambda y: (y["kind"] == F.col("x.kind")) & (y["start"] < F.col("x.end")) & (F.col("x.start") < y["end"]))
     features = [F.col("x.features")[i].alias(name) for i, name in enumerate(FEATURES)]
-    return left.select((holds | F.col("x.evident")).cast("double").alias("label"), "held_out", *features)
+    return left.select((holds | F.col("x.evident")).cast("double").alias("label"), *features)
 
 
 def _tree(lines: list[str], features: Column) -> Column:
@@ -257,19 +257,24 @@ class Selector:
 
 
 def fit_selector(df: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> Selector:
-    """A selector that learns from about `sample_texts` of the texts, or fewer."""
+    """A selector that learns from about `sample_texts` of the texts, or fewer.
+
+    A third of all texts is held out and calibrates it, so that kinds that few texts have
+    are told by all their cases.
+    """
     share = min(1.0, sample_texts / max(df.count(), 1))
-    sample = df.select(F.col(text).cast("string").alias("text")).where("text is not null").sample(share, seed=11)
-    cases = settle(_cases(sample))
-    learned = cases.where("not held_out")
+    texts = df.select(F.col(text).cast("string").alias("text")).where("text is not null")
+    held_out = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
+    learned = settle(_cases(texts.where(~held_out).sample(min(1.0, 1.5 * share), seed=11)))
     if learned.select("label").distinct().count() < 2:
         return Selector()
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTClassifier(maxIter=8, maxDepth=4, seed=3)
     model = trees.fit(assembled.transform(learned))
-    score = _score(model, F.array(*FEATURES)).alias("score")
+    # Scores are rounded down, so that their number doesn't grow with the texts.
+    score = (F.floor(_score(model, F.array(*FEATURES)) * 1024) / 1024).alias("score")
     # A score is good if those at least as high are nearly all right; the lowest such counts.
-    by_score = cases.where("held_out").select(F.col("kind").cast("int").alias("kind"), score, "label")
+    by_score = _cases(texts.where(held_out)).select(F.col("kind").cast("int").alias("kind"), score, "label")
     sums = by_score.groupBy("kind", "score").agg(F.count("*").alias("n"), F.sum("label").alias("good")).collect()
     thresholds = []
     for kind in range(len(KINDS)):

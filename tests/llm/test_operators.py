@@ -86,6 +86,15 @@ def test_redaction(spark):
     assert rows[2]["text"] is None
 
 
+def test_kinds_that_few_texts_have_are_calibrated_on_all_texts(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    # Made-up addresses, in one text of ten.
+    text = lambda i: f"{word()} {word()}@{word()}.org {word()}" if i % 10 == 0 else f"{word()} @{word()} {word()} id{i}@ {word()}@{i}"
+    df = spark.createDataFrame([(text(i),) for i in range(1500)], "text string")
+    assert pii.fit_selector(df, sample_texts=300).thresholds[0] < float("inf")
+
+
 def test_personal_data_outside_exact_formats_is_redacted(spark):
     rng = random.Random(6)
     number = lambda n: "".join(rng.choices("0123456789", k=n))
