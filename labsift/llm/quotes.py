@@ -9,7 +9,7 @@ message that began the conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labsift.llm.common import let, settle
@@ -55,11 +55,31 @@ def parsed(df: DataFrame, text: str = "text") -> DataFrame:
     ).drop("__lines")
 
 
+def latest_before(originals: DataFrame, quotes: DataFrame) -> DataFrame:
+    """(id, rank, original) for `quotes` (hash, id, rank) that an earlier original answers to.
+
+    `original` is the latest of `originals` (hash, id) with the quote's hash and a smaller id.
+    Both are sorted into ranges of hash and id, so a hash that very many messages have is
+    spread over many tasks; what earlier ranges end with is looked up.
+    """
+    known = originals.select("hash", "id", F.lit(None).cast(quotes.schema["rank"].dataType).alias("rank"), F.col("id").alias("original"))
+    events = known.union(quotes.select("hash", "id", "rank", F.lit(None).cast(originals.schema["id"].dataType)))
+    placed = settle(events.repartitionByRange("hash", "id").withColumn("range", F.spark_partition_id()))
+    ends = placed.groupBy("hash", "range").agg(F.max("original").alias("last"))
+    ranges_before = Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("hash", "range", F.max("last").over(ranges_before).alias("carried")).where("carried is not null")
+    # Of equal ids, quotes come first: no message is its own original.
+    up_to = Window.partitionBy("hash", "range").orderBy("id", F.col("original").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    within = placed.withColumn("within", F.max("original").over(up_to)).where("rank is not null")
+    found = within.join(carried, ["hash", "range"], "left")
+    return found.select("id", "rank", F.coalesce("within", "carried").alias("original")).where("original is not null")
+
+
 def conversations(df: DataFrame, key: str = "message_id", text: str = "text", role: str = "role") -> DataFrame:
     """(conversation_id, position, message_id, parent_id, role, text) per message.
 
     `key` grows with time: an original is an earlier message. Of several with the same text,
-    the first one counts. `conversation_id` is the message that began the conversation and
+    the latest one counts. `conversation_id` is the message that began the conversation and
     `position` the number of replies that lead from it to this one, so position and key put
     replies in order. `text` has no quotes left. A message that quotes nothing known begins
     a conversation; null and empty texts do so, too, and are never an original. Rows without a
@@ -67,13 +87,10 @@ def conversations(df: DataFrame, key: str = "message_id", text: str = "text", ro
     """
     rows = parsed(df.select(F.col(key).alias("id"), F.col(role).alias("role"), F.col(text).alias("text")))
     rows = settle(rows.drop("text"))
-    links = rows.select("id", "quoted_whole", "quoted_body").where("id is not null and quoted_body is not null")
-    for own, quoted, found in (("own_whole", "quoted_whole", "by_whole"), ("own_body", "quoted_body", "by_body")):
-        originals = rows.where(F.col(own).isNotNull()).groupBy(own).agg(F.min("id").alias(found))
-        links = links.join(originals, links[quoted] == originals[own], "left").drop(own)
-    earlier = lambda c: F.when(F.col(c) < F.col("id"), F.col(c))
-    parent = F.coalesce(earlier("by_whole"), earlier("by_body"))
-    links = links.groupBy("id").agg(F.min(parent).alias("parent")).where("parent is not null")
+    texts = lambda whole, body: F.explode(F.array(*[F.struct(F.lit(i).alias("rank"), F.col(c).alias("hash")) for i, c in enumerate((whole, body))]))
+    hashes = lambda whole, body: rows.where("id is not null").select("id", texts(whole, body).alias("x")).select("id", "x.*").where("hash is not null")
+    found = latest_before(hashes("own_whole", "own_body"), hashes("quoted_whole", "quoted_body"))
+    links = found.groupBy("id").agg(F.min(F.struct("rank", "original")).alias("best")).select("id", F.col("best.original").alias("parent"))
 
     # Each step doubles the number of replies that a link leads over.
     paths = settle(links.select("id", F.col("parent").alias("top"), F.lit(1).alias("steps"), "parent"))

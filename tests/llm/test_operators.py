@@ -64,6 +64,15 @@ def test_replies_follow_their_originals(spark):
     }
 
 
+def test_of_equal_messages_the_latest_is_the_original(spark):
+    # Made-up messages: three conversations with the same first reply.
+    rows = []
+    for i in (10, 20, 30):
+        rows += [(i, "user", f"Question {i}"), (i + 1, "assistant", f"Thanks\n> Question {i}"), (i + 2, "user", "> Thanks\nBye")]
+    found = conversations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
+    assert {r["message_id"]: r["conversation_id"] for r in found} == {i + k: i for i in (10, 20, 30) for k in range(3)}
+
+
 def test_filters_keep_columns_and_rows(spark):
     # Made-up prose; the extra column has the name of a measure.
     text = "This is a plain text with enough different words to be kept by all rules."
