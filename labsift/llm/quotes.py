@@ -3,8 +3,9 @@
 A line's quote level is the number of `>` signs before it. What a message quotes, one level
 taken off, is the text of the message it answers, with the quotes that one had. Both are
 normalised and hashed, and equal hashes link a reply to its original. A message that cuts
-older quotes away is found by the text at its first quote level alone. Links lead up to the
-message that began the conversation.
+older quotes away is found by the text at its first quote level alone, and one that quotes
+parts of messages, or only older ones that are known, by single passages. Links lead up to
+the message that began the conversation.
 """
 
 from __future__ import annotations
@@ -26,22 +27,44 @@ def _level(line: Column) -> Column:
 def _normal(lines: Column) -> Column:
     """Hash of lines without regard to case, white space and empty lines; null if none is left."""
     joined = F.trim(F.regexp_replace(F.lower(F.array_join(lines, " ")), r"[\s>]+", " "))
-    return let(joined, lambda x: F.when(x != "", F.sha2(x, 256)))
+    return let(joined, lambda x: F.when(x != "", F.unhex(F.sha2(x, 256))))
+
+
+def _passages(lines: Column) -> Column:
+    """(level, shorter, hash) of each run of lines of one level without an empty line.
+
+    `shorter` is the negative length, so that longer passages of a level come first.
+    """
+
+    def marked(x: Column, i: Column) -> Column:
+        before = F.get(lines, i - 1)
+        goes_on = F.coalesce(before["said"] & (before["level"] == x["level"]), F.lit(False))
+        begin = F.concat(F.lit("\n"), x["level"].cast("string"), F.lit(":"), x["line"])
+        return F.when(~x["said"], "").when(goes_on, F.concat(F.lit(" "), x["line"])).otherwise(begin)
+
+    runs = F.filter(F.split(F.array_join(F.transform(lines, marked), ""), "\n"), lambda x: x != "")
+    return F.transform(
+        runs,
+        lambda x: F.struct(
+            F.substring_index(x, ":", 1).cast("int").alias("level"),
+            (-F.length(x)).alias("shorter"),
+            _normal(F.array(F.regexp_replace(x, "^[0-9]+:", ""))).alias("hash"),
+        ),
+    )
 
 
 def parsed(df: DataFrame, text: str = "text") -> DataFrame:
     """The rows with the text without quotes, `body`, and hashes of what it says and quotes.
 
     `own_whole` and `own_body` are of the message with and without its quotes, `quoted_whole`
-    and `quoted_body` the same of the message it quotes.
+    and `quoted_body` the same of the message it quotes. `passages` are of both.
     """
     lines = F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), "\n")
-    placed = df.withColumn("__lines", F.transform(lines, lambda x: F.struct(_level(x).alias("level"), x.alias("line"))))
-    said = lambda x: x["line"].rlike(r"[^\s>]")
+    placed = df.withColumn("__lines", F.transform(lines, lambda x: F.struct(_level(x).alias("level"), x.rlike(r"[^\s>]").alias("said"), x.alias("line"))))
     at = lambda keep: F.transform(F.filter("__lines", lambda x: keep(x["level"])), lambda x: x["line"])
     # Levels stay in the hash, so a quote isn't taken for something the author wrote.
     depths = lambda least: F.transform(
-        F.filter("__lines", lambda x: (x["level"] >= least) & said(x)),
+        F.filter("__lines", lambda x: (x["level"] >= least) & x["said"]),
         lambda x: F.concat((x["level"] - least).cast("string"), F.lit(" "), x["line"]),
     )
     return placed.withColumns(
@@ -51,6 +74,7 @@ def parsed(df: DataFrame, text: str = "text") -> DataFrame:
             "own_body": _normal(at(lambda level: level == 0)),
             "quoted_whole": _normal(depths(1)),
             "quoted_body": _normal(at(lambda level: level == 1)),
+            "passages": _passages(F.col("__lines")),
         }
     ).drop("__lines")
 
@@ -79,7 +103,8 @@ def conversations(df: DataFrame, key: str = "message_id", text: str = "text", ro
     """(conversation_id, position, message_id, parent_id, role, text) per message.
 
     `key` grows with time: an original is an earlier message. Of several with the same text,
-    the latest one counts. `conversation_id` is the message that began the conversation and
+    the latest one counts. A message that quotes no whole message is linked by the
+    longest known passage of its lowest quote level that has one. `conversation_id` is the message that began the conversation and
     `position` the number of replies that lead from it to this one, so position and key put
     replies in order. `text` has no quotes left. A message that quotes nothing known begins
     a conversation; null and empty texts do so, too, and are never an original. Rows without a
@@ -90,7 +115,15 @@ def conversations(df: DataFrame, key: str = "message_id", text: str = "text", ro
     texts = lambda whole, body: F.explode(F.array(*[F.struct(F.lit(i).alias("rank"), F.col(c).alias("hash")) for i, c in enumerate((whole, body))]))
     hashes = lambda whole, body: rows.where("id is not null").select("id", texts(whole, body).alias("x")).select("id", "x.*").where("hash is not null")
     found = latest_before(hashes("own_whole", "own_body"), hashes("quoted_whole", "quoted_body"))
-    links = found.groupBy("id").agg(F.min(F.struct("rank", "original")).alias("best")).select("id", F.col("best.original").alias("parent"))
+    best = lambda found: found.groupBy("id").agg(F.min(F.struct("rank", "original")).alias("best")).select("id", F.col("best.original").alias("parent"))
+    links = settle(best(found))
+
+    passages = rows.where("id is not null").select("id", F.explode("passages").alias("x"))
+    rest = passages.where("x.level > 0").join(links, "id", "left_anti")
+    rest = settle(rest.select("x.hash", "id", F.struct("x.level", "x.shorter").alias("rank")))
+    if not rest.isEmpty():
+        own = passages.where("x.level = 0").select("x.hash", "id").join(rest.select("hash").distinct(), "hash", "left_semi")
+        links = links.union(best(latest_before(own, rest)))
 
     # Each step doubles the number of replies that a link leads over.
     paths = settle(links.select("id", F.col("parent").alias("top"), F.lit(1).alias("steps"), "parent"))

@@ -73,6 +73,19 @@ def test_of_equal_messages_the_latest_is_the_original(spark):
     assert {r["message_id"]: r["conversation_id"] for r in found} == {i + k: i for i in (10, 20, 30) for k in range(3)}
 
 
+def test_quoted_parts_lead_to_their_messages(spark):
+    rows = [
+        # Made-up messages; the one that 4 answers is missing.
+        (1, "user", "First point\nin two lines.\n\nSecond point."),
+        (2, "assistant", "> Second point.\nI agree."),
+        (3, "user", "> I agree.\nGood.\n> First point\n> in two lines.\nAnd this?"),
+        (4, "assistant", "> Never seen.\n>> And this?\nYes."),
+        (5, "user", "> Unknown.\nNew."),
+    ]
+    found = conversations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in found} == {1: None, 2: 1, 3: 1, 4: 3, 5: None}
+
+
 def test_filters_keep_columns_and_rows(spark):
     # Made-up prose; the extra column has the name of a measure.
     text = "This is a plain text with enough different words to be kept by all rules."
