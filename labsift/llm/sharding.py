@@ -1,10 +1,11 @@
 """Shards of equal size that keep linked rows together, by balanced label propagation.
 
-Rows of the same group are linked. Rows start in the shard of their hash. In each round, the
-rows of a group look where most of their group is and move there, as far as that shard has
-room: small groups first, and of the last ones that fit, a share. A group too large for one
-shard fills several. At the end, shards above their size give rows away, rows without a link
-first, so that the numbers of rows differ by one at most.
+Rows of the same group are linked. A group that fits a shard starts whole in one, the rows of
+larger groups in the shard of their hash. In each round, the rows of a group look where most
+of their group is and move there, as far as that shard has room: small groups first, and of
+the last ones that fit, a share. A group too large for one shard fills several. Shards with too
+many linked rows then pass whole groups on. At the end, shards above their size give rows away,
+rows without a link first, so that the numbers of rows differ by one at most.
 
 Groups move in cells of rows with the same hash, so a group with very many rows is spread
 over many tasks like any other data.
@@ -12,6 +13,8 @@ over many tasks like any other data.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +22,14 @@ from labsift.llm.common import settle
 
 SHARDS = 8
 
-#: Cells per group at most, and most rounds of moves.
+#: Cells per group at most.
 CELLS = 4096
-ROUNDS = 5
+
+#: Groups of more than this part of a shard are large: few, and placed one by one.
+LARGE = 1 / 64
+
+#: Rounds in a row that may fail to bring shards closer to their size before groups stay.
+TRIES = 4
 
 #: Ranges in which the rows of a shard are numbered.
 RANGES = 1024
@@ -57,7 +65,7 @@ def propagate(cells: DataFrame, shards: int, quota: int) -> DataFrame:
 
     No shard gets more than `quota` rows by moves, but for the rounding of the last share.
     """
-    for turn in range(ROUNDS):
+    for turn in count():
         room = [max(0, quota - load) for load in _loads(cells, shards)]
         moves = settle(_moves(cells, room))
         asked = moves.groupBy("wants", "size_class").agg(F.sum("n").alias("n")).collect()
@@ -69,7 +77,9 @@ def propagate(cells: DataFrame, shards: int, quota: int) -> DataFrame:
             room[r["wants"]] = max(0, room[r["wants"]] - r["n"])
         shares = F.lit([[share.get((s, c), 0.0) for c in range(64)] for s in range(shards)])
         goes = _uniform("group", "cell", F.lit(turn)) < F.get(F.get(shares, F.col("wants")), F.col("size_class"))
-        moved = moves.where(goes).select("group", "cell", F.col("wants").alias("to"))
+        moved = settle(moves.where(goes).select("group", "cell", F.col("wants").alias("to")))
+        if moved.isEmpty():
+            break
         cells = settle(
             cells.join(moved, ["group", "cell"], "left").select(
                 "group", "cell", F.coalesce("to", "shard").alias("shard"), "n"
@@ -78,6 +88,51 @@ def propagate(cells: DataFrame, shards: int, quota: int) -> DataFrame:
     return cells
 
 
+def started(cells: DataFrame, shards: int, quota: int) -> DataFrame:
+    """`cells` with each group that fits a shard whole in one; large groups fill the emptiest."""
+    sizes = settle(cells.groupBy("group").agg(F.sum("n").alias("rows")))
+    large = sizes.where((F.col("rows") > LARGE * quota) & (F.col("rows") <= quota)).collect()
+    loads, homes = [0] * shards, {}
+    for r in sorted(large, key=lambda r: (-r["rows"], bytes(r["group"]))):
+        home = loads.index(min(loads))
+        homes[bytes(r["group"]).hex().upper()] = home
+        loads[home] += r["rows"]
+    home = F.pmod(F.xxhash64("group"), F.lit(shards)).cast("int")
+    if homes:
+        placed = F.element_at(F.map_from_arrays(F.lit([*homes]), F.lit([*homes.values()])), F.hex("group"))
+        home = F.when(F.col("rows") > LARGE * quota, placed).otherwise(home)
+    start = F.when(F.col("rows") <= quota, home).otherwise(F.col("shard"))
+    return cells.join(sizes, "group").select("group", "cell", start.cast("int").alias("shard"), "n")
+
+
+def levelled(cells: DataFrame, shards: int, quota: int) -> DataFrame:
+    """`cells` after shards above `quota` passed whole groups on to those below, small ones first."""
+    best, least, failed = cells, None, 0
+    for turn in count():
+        loads = _loads(cells, shards)
+        over, room = [max(0, n - quota) for n in loads], [max(0, quota - n) for n in loads]
+        if least is None or sum(over) < least:
+            best, least, failed = cells, sum(over), 0
+        else:
+            cells, failed = best, failed + 1
+            loads = _loads(cells, shards)
+            over, room = [max(0, n - quota) for n in loads], [max(0, quota - n) for n in loads]
+        if not least or not sum(room) or failed == TRIES:
+            return best
+        groups = cells.groupBy("group").agg(F.min("shard").alias("shard"), F.max("shard").alias("other"), F.sum("n").alias("n"))
+        groups = groups.where("shard = other").withColumn("size_class", F.floor(F.log2("n")).cast("int"))
+        share = [[0.0] * 64 for _ in range(shards)]
+        found = groups.groupBy("shard", "size_class").agg(F.sum("n").alias("n")).collect()
+        for r in sorted(found, key=lambda r: (r["shard"], r["size_class"])):
+            share[r["shard"]][r["size_class"]] = min(1.0, over[r["shard"]] / r["n"])
+            over[r["shard"]] = max(0, over[r["shard"]] - r["n"])
+        goes = _uniform("group", F.lit(turn)) < F.get(F.get(F.lit(share), F.col("shard")), F.col("size_class"))
+        ends = [sum(room[: s + 1]) / sum(room) for s in range(shards)]
+        to = F.size(F.filter(F.lit(ends), lambda end: end <= _uniform("group", F.lit(-1 - turn))))
+        moved = groups.where(goes).select("group", to.alias("to"))
+        cells = settle(cells.join(moved, "group", "left").select("group", "cell", F.coalesce("to", "shard").alias("shard"), "n"))
+
+
 def _evened(rows: DataFrame, shards: int) -> DataFrame:
     """Rows with `shard` and `slot`, numbers of rows at most one apart."""
     order = F.floor(_uniform("key", "group") * RANGES).cast("int") + F.when(F.col("linked"), 0).otherwise(RANGES)
@@ -131,7 +186,9 @@ def shard(df: DataFrame, key: str = "doc_id", text: str = "text", shards: int =
     )
     cells = rows.groupBy("group", "cell", "shard").agg(F.count("*").alias("n"))
     linked = cells.groupBy("group").agg(F.sum("n").alias("rows")).where("rows > 1").select("group")
-    cells = propagate(settle(cells.join(linked, "group", "left_semi")), shards, df.count() // shards)
+    quota = rows.count() // shards
+    cells = settle(started(cells.join(linked, "group", "left_semi"), shards, quota))
+    cells = levelled(propagate(cells, shards, quota), shards, quota)
     cells = cells.select("group", "cell", F.col("shard").alias("final"))
     placed = rows.join(cells, ["group", "cell"], "left").select(
         "key", "size", "text_crc32", "group", F.coalesce("final", "shard").alias("shard"), F.col("final").isNotNull().alias("linked")

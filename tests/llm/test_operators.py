@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from labsift.llm import paragraphs, pii, quality, simhash
+from labsift.llm import paragraphs, pii, quality, sharding, simhash
 from labsift.llm.components import components
 from labsift.llm.quotes import conversations
 
@@ -86,6 +86,15 @@ def test_quoted_parts_lead_to_their_messages(spark):
     assert {r["message_id"]: r["parent_id"] for r in found} == {1: None, 2: 1, 3: 1, 4: 3, 5: None}
 
 
+def test_copies_share_a_shard_when_all_texts_have_one(spark):
+    df = spark.range(4000).selectExpr("id as doc_id", "cast(id div 2 as string) as text")
+    rows = sharding.shard(df).collect()
+    shards = {r["doc_id"]: r["shard"] for r in rows}
+    sizes = [sum(s == k for s in shards.values()) for k in range(8)]
+    assert sizes == [500] * 8
+    assert sum(shards[i] != shards[i + 1] for i in range(0, 4000, 2)) <= 16
+
+
 def test_filters_keep_columns_and_rows(spark):
     # Made-up prose; the extra column has the name of a measure.
     text = "This is a plain text with enough different words to be kept by all rules."
