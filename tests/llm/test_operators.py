@@ -23,6 +23,21 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert {r["doc_id"] for r in found if r["removed"]} == {17}
 
 
+def test_starts_with_equal_first_words_are_all_kept():
+    # Made-up words: the same five, with the smallest hash, stand twice within a few words.
+    tried = 0
+    for seed in range(1000):
+        rng = random.Random(seed)
+        some = lambda n: [b"%d" % rng.randrange(10**6) for _ in range(n)]
+        line = some(5)
+        words = some(28) + line + some(5) + line + some(60)
+        hashes = paragraphs._shingles(words)
+        if hashes[28] == hashes.min():
+            tried += 1
+            assert {28, 38} <= {*paragraphs.paragraphs(words)[0].tolist()}
+    assert tried
+
+
 def test_similar_contents_are_linked_as_all_pairs_would(spark):
     rng = np.random.default_rng(3)
     # Made-up shingles: variants of a few contents, some with repeated shingles, in three bands.
