@@ -12,11 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsift.llm import bpe, language, mixing, paragraphs, pii, quality, sharding, simhash, topk
+from labsift.llm import alignment, bpe, language, lexical, mixing, packing, paragraphs, pii, quality, sharding, simhash, topk
 from labsift.llm.common import settle
+from labsift.llm.vocabularies import ByteVocabulary, PieceVocabulary
 
-#: Vocabulary within the folder that TOKENIZER_DIR names.
+#: Vocabularies within the folder that TOKENIZER_DIR names.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+BYTE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +128,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return paragraphs.repeated_paragraphs(documents(spark, folder))
 
 
+def _vocabulary_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in each text."""
+    first = ByteVocabulary.read(_vocabulary_path(tokenizers, BYTE_FILE))
+    second = PieceVocabulary.read(_vocabulary_path(tokenizers, PIECE_FILE))
+    found = alignment.aligned(documents(spark, folder), first, second)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    digests = found.select("doc_id", "n_a", "n_b", "n_groups", digest, "links")
+    counted = alignment.with_link_counts(digests, first, second)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the pieces of each text stand in training sequences."""
+    vocabulary = ByteVocabulary.read(_vocabulary_path(tokenizers, BYTE_FILE))
+    packed = packing.pack(documents(spark, folder), vocabulary)
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten texts that match the words of each benchmark item best."""
+    return lexical.rank(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def training_tokens(docs: DataFrame) -> DataFrame:
     """Token ids of texts that are ready for training, and the hash of the text they decode to."""
     return _tokens(docs, None)

@@ -19,6 +19,8 @@ ODD_TEXTS = [
     "1" * 3000,
     "x@y.z%q@w.e a@b c@d..e mail me.at@ex-ample.org, 1.2.3.4.5.6.7.8 256.1.1.1 010.020.030.004",
     "card 4111 1111 1111 1111 or 4111-1111-1111-1112, 5500005555555559, tel +1 (017) 555-7713 +12 34",
+    "ends with <|endoftext|> and <s> ▁ <0x41> ",
+    " " * 70_000 + "x",
     "WHY IS ALL OF THIS SO LOUD AND SO LONG HERE!! NO!! YES!! STOP!!",
 ]
 
@@ -31,7 +33,8 @@ def folder(spark, data_dir, tmp_path_factory) -> str:
     odd = [(10_000 + i, t, "en" if i % 2 else None, None if i % 3 else "odd", 0) for i, t in enumerate(ODD_TEXTS * 2)]
     out = tmp_path_factory.mktemp("corpus")
     docs.union(spark.createDataFrame(odd, docs.schema)).write.parquet(f"{out}/documents.parquet")
-    (Path(out) / "embeddings.parquet").symlink_to(f"{small}/embeddings.parquet")
+    for name in ("embeddings", "benchmark"):
+        (Path(out) / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
     return str(out)
 
 
@@ -43,6 +46,6 @@ def docs(spark, folder) -> dict[int, str | None]:
 @pytest.fixture(scope="session")
 def empty(spark, folder, tmp_path_factory) -> str:
     out = tmp_path_factory.mktemp("empty")
-    for name in ("documents", "embeddings"):
+    for name in ("documents", "embeddings", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{out}/{name}.parquet")
     return str(out)

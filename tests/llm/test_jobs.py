@@ -25,6 +25,9 @@ JOBS = [
     jobs.personal_data,
     jobs.near_duplicate_texts,
     jobs.repeated_passages,
+    jobs.aligned_tokenizers,
+    jobs.packed_sequences,
+    jobs.ranked_documents,
     corpus_pipeline.run,
 ]
 
