@@ -6,6 +6,10 @@ composes with any projection. A null input gives null outputs throughout.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +68,23 @@ def is_numeric(value: Column | str) -> Column:
     return _col(value).rlike(P.NUMERIC)
 
 
+@cache
+def _digits() -> tuple[str, str]:
+    """The decimal digits of all other scripts, and the ASCII digit of each."""
+    other = [c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd"]
+    return "".join(other), "".join(str(unicodedata.decimal(c)) for c in other)
+
+
+def number(value: Column | str) -> Column:
+    """The double nearest to what a numeric text writes; null for other texts, NaN, infinity
+    and numbers beyond the range of a double."""
+    v = _col(value)
+    plain = F.when(v.rlike(r"[^\x00-\x7F]"), F.translate(v, *_digits())).otherwise(v)
+    # Adding zero makes a negative zero a plain one.
+    parsed = F.when(is_numeric(v), plain.try_cast("double")) + F.lit(0.0)
+    return F.when(~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf"))), parsed)
+
+
 def is_digits(value: Column | str) -> Column:
     """Every character is a decimal digit of any script; true for the empty string."""
     return _col(value).rlike(P.DIGITS)

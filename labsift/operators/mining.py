@@ -238,6 +238,62 @@ def _fpgrowth(
     return result
 
 
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The itemsets that no larger one with the same count contains.
+
+    All others and their counts follow from them. If a larger itemset has the same count, so
+    has one with a single item more; only those are compared.
+    """
+    covered = itemsets.where(F.size("items") >= 2).select("items", "freq", F.explode("items").alias("_item"))
+    covered = covered.select(F.array_remove("items", F.col("_item")).alias("items"), "freq").distinct()
+    return itemsets.join(covered, ["items", "freq"], "left_anti").select(*itemsets.columns)
+
+
+def count_itemsets(patterns: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """(items, n): in how many baskets each distinct itemset of `itemsets` is, 0 included.
+
+    `patterns` are the baskets as (items, weight). An itemset is compared only with the
+    patterns that hold its rarest item.
+    """
+    sets = itemsets.select("items").distinct()
+    single = patterns.select("items", "weight", F.explode("items").alias("_item"))
+    held = single.groupBy("_item").agg(F.sum("weight").alias("_held"))
+    rarest = F.min_by("_item", F.coalesce("_held", F.lit(0))).alias("_item")
+    indexed = sets.select("items", F.explode("items").alias("_item")).join(held, "_item", "left").groupBy("items").agg(rarest)
+    found = (
+        single.withColumnRenamed("items", "_basket")
+        .join(indexed, "_item")
+        .where(F.size(F.array_except("items", "_basket")) == 0)
+        .groupBy("items")
+        .agg(F.sum("weight").alias("n"))
+    )
+    return sets.join(found, "items", "left").select("items", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def order_set_proposals(baskets_df: DataFrame, itemsets: DataFrame, most: int = 10) -> DataFrame:
+    """(rank, items, n_baskets, saved): order sets that replace the most single orders.
+
+    Sets are chosen one after another among `itemsets` with two or more items. A set saves all
+    but one order in each basket that has all its items left; these items are then used up.
+    On a tie the larger set comes first, then the first one by name. Choosing ends early when
+    nothing is saved.
+    """
+    left = _cut(basket_patterns(baskets_df))
+    candidates = itemsets.where(F.size("items") >= 2).select("items")
+    chosen = []
+    while len(chosen) < most:
+        saved = (F.col("n") * (F.size("items") - 1)).alias("saved")
+        counted = count_itemsets(left, candidates).select("items", "n", saved).where("saved > 0")
+        best = counted.orderBy(F.desc("saved"), F.desc(F.size("items")), F.array_join("items", "::")).first()
+        if best is None:
+            break
+        chosen.append((len(chosen) + 1, *best))
+        used = F.array(*map(F.lit, best["items"]))
+        rest = F.when(F.size(F.array_except(used, "items")) == 0, F.array_except("items", used)).otherwise(F.col("items"))
+        left = _cut(left.select(rest.alias("items"), "weight").groupBy("items").agg(F.sum("weight").alias("weight")))
+    return baskets_df.sparkSession.createDataFrame(chosen, "rank bigint, items array<string>, n_baskets bigint, saved bigint")
+
+
 def sample_basket_rows(items: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
     """The items of about `fraction` of all baskets, each basket whole.
 

@@ -29,6 +29,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labsift.operators.baskets import basket_patterns
+from labsift.operators.mining import count_itemsets
+
 MEASURES_ALL = ("support", "confidence", "lift", "raw_lift", "conviction", "conviction_standard")
 _ALL = "_all"
 
@@ -188,6 +191,27 @@ def top_rules_by_lift(rules: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), *rules.columns)
 
 
+def backtest(rules: DataFrame, later_baskets: DataFrame) -> DataFrame:
+    """How rules hold in other baskets than those they were mined from.
+
+    Per rule its own support, confidence and lift, then `later_antecedent` and `later_union`,
+    the baskets with all items of the antecedent and of the whole rule, and the confidence and
+    lift that follow from them, null where they would divide by 0.
+    """
+    n_later = later_baskets.count()
+    whole = F.array_sort(F.concat("antecedent", "consequent"))
+    measured = rules.select("antecedent", "consequent", "support", "confidence", "lift", whole.alias("whole"))
+    sets = measured.select(F.explode(F.array("antecedent", "consequent", "whole")).alias("items"))
+    counts = count_itemsets(basket_patterns(later_baskets), sets)
+    for part, name in (("antecedent", "later_antecedent"), ("whole", "later_union"), ("consequent", "_later")):
+        measured = measured.join(counts.select(F.col("items").alias(part), F.col("n").alias(name)), part)
+    a, u, c = (F.col(n).cast("double") for n in ("later_antecedent", "later_union", "_later"))
+    return measured.select(
+        "antecedent", "consequent", "support", "confidence", "lift", "later_antecedent", "later_union",
+        F.try_divide(u, a).alias("later_confidence"), F.try_divide(F.lit(float(n_later)) * u, a * c).alias("later_lift"),
+    )
+
+
 def itemset_gaps(itemsets: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Listed itemsets of two or more items with a one-smaller subset that is not listed:
     (group..., items, missing)."""

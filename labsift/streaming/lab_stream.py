@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from labsift.functions import text as X
 from labsift.operators.baskets import basket_items, baskets
@@ -30,6 +31,7 @@ from labsift.operators.rules import rules_with_measures
 from labsift.operators.summaries import NEGATION_METRICS, POLARITY_METRICS, result_summary
 from labsift.schema import LAB_SCHEMA, RESULT, TEST_NAME
 from labsift.sinks.basket_store import merge_baskets, read_baskets
+from labsift.sinks.result_store import merge_results, read_results
 from labsift.session import path_exists
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -53,10 +55,11 @@ def read_lab_stream(
     source: str,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
+    schema: StructType | str = LAB_SCHEMA,
 ) -> DataFrame:
     """New Parquet files of `source` (optionally only names matching `file_pattern`) as a
-    stream of lab rows with the declared schema."""
-    reader = spark.readStream.schema(LAB_SCHEMA)
+    stream of lab rows, or of rows with another declared schema."""
+    reader = spark.readStream.schema(schema)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
@@ -164,6 +167,18 @@ def baskets_stream(
     return running or read_baskets(spark, store)
 
 
+def current_results_stream(
+    spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
+) -> DataFrame | StreamingQuery:
+    """Merge each batch of result messages into the stored results; returns the current ones."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_results(spark, store, batch)
+
+    running = _run(stream, checkpoint, upsert, "append", trigger)
+    return running or read_results(spark, store)
+
+
 def rules_refresh_stream(
     spark: SparkSession,
     stream: DataFrame,

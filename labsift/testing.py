@@ -14,7 +14,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("lab_results", "battery_lists", "mining_runs", "mined_itemsets")
+TABLES = ("lab_results", "battery_lists", "mining_runs", "mined_itemsets", "result_messages")
 
 
 def _norm(v):
