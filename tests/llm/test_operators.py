@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from labsift.llm import paragraphs, pii, quality, sharding, simhash
 from labsift.llm.components import components
@@ -40,24 +41,54 @@ def test_starts_with_equal_first_words_are_all_kept():
 
 def test_similar_contents_are_linked_as_all_pairs_would(spark):
     rng = np.random.default_rng(3)
-    # Made-up shingles: variants of a few contents, some with repeated shingles, in three bands.
+    # Made-up words: variants of a few contents in three bands, with some words changed.
     rows = []
     for i in range(240):
-        row = np.arange(20) + 100 * (i % 4)
-        row[rng.choice(20, rng.integers(0, 5), replace=False)] = rng.integers(1000, 1010)
-        rows.append((i % 3, i, row.tolist()))
-    least = {i: i for _, i, _ in rows}
+        words = np.arange(16, dtype="<u2") + 100 * (i % 4)
+        words[rng.choice([0, 1, 14, 15, 7], rng.integers(0, 3), replace=False)] = rng.integers(1000, 1003)
+        rows.append((i % 3, i, words.tobytes()))
+    shingles = lambda x: {tuple(np.frombuffer(x, "<u2")[i : i + 5].tolist()) for i in range(12)}
+    least, sets = {i: i for _, i, _ in rows}, {i: shingles(x) for _, i, x in rows}
     similar = lambda a, b: len(a & b) >= 0.8 * len(a | b)
-    near = [(i, j) for b, i, x in rows for c, j, y in rows if b == c and i < j and similar({*x}, {*y})]
+    near = [(i, j) for b, i, _ in rows for c, j, _ in rows if b == c and i < j and similar(sets[i], sets[j])]
     while any(least[i] != least[j] for i, j in near):
         for i, j in near:
             least[i] = least[j] = min(least[i], least[j])
-    df = spark.createDataFrame(rows, "band long, content long, shingles array<long>")
+    # Some rows occur twice, as several tasks may send a content.
+    df = spark.createDataFrame(rows + rows[:50], "band long, content long, words binary")
+    sized = df.groupBy("band").agg(F.count("*").alias("n"))
     for block_rows in (7, 1000):
-        found = components(paragraphs.similar_contents(df, block_rows)).collect()
+        found = components(paragraphs.similar_contents(df, sized, 2, block_rows)).collect()
         assert {r["node"]: r["component"] for r in found} == {i: least[i] for pair in near for i in pair}
 
 
+def test_whole_passages_are_found_also_with_a_changed_word(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    some = lambda n: [word() for _ in range(n)]
+    # Made-up words: pairs of documents share 60 or 100 words, in half of them one was changed.
+    rows, planted = [], {}
+    for i in range(400):
+        passage, at = some(60 if i % 2 else 100), [rng.randrange(80), rng.randrange(80)]
+        changed = [*passage]
+        if i % 4 > 1:
+            changed[rng.randrange(len(passage))] = word()
+        for k, own in enumerate((passage, changed)):
+            rows.append((2 * i + k, " ".join(some(at[k]) + own + some(rng.randrange(80)))))
+            planted[2 * i + k] = at[k], at[k] + len(passage)
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    marked = {d: set() for d in planted}
+    for r in found:
+        marked[r["doc_id"]] |= {*range(r["first_word"], r["last_word"] + 1)}
+    for kind in range(4):
+        own = [(marked[2 * i + 1], {*range(*planted[2 * i + 1])}) for i in range(400) if i % 4 == kind]
+        seen = [(m, p) for m, p in own if m]
+        assert len(seen) >= 0.9 * len(own), kind
+        assert sum(len(m & p) for m, p in seen) >= 0.95 * sum(len(p) for _, p in seen), kind
+        assert sum(len(m - p) for m, p in seen) <= 0.01 * sum(len(p) for _, p in seen), kind
+    assert all(r["removed"] == (r["doc_id"] % 2 == 1) for r in found)
+
+
 def test_replies_follow_their_originals(spark):
     rows = [
         (1, "user", "Where is it?"),
