@@ -54,8 +54,8 @@ def _with_threshold(totals: DataFrame, min_support: float) -> DataFrame:
     return totals.withColumn("min_freq", need)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize `df` in the reliable checkpoint folder and continue from the files.
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written to the reliable checkpoint folder.
 
     Each level is built from the previous one, which it also joins against; without a
     cut the logical plan would double in size with every level. The checkpoint also
@@ -81,7 +81,7 @@ def frequent_itemsets(
     `baskets_df` holds the group columns and `items` (distinct, ascending). `totals`, if
     given, supplies the group sizes (group..., n_baskets); for one group `n_baskets` may
     be given instead. By default sizes are counted from the baskets. The result is
-    persisted; call `unpersist()` when done.
+    stored in the checkpoint folder; nothing stays cached.
 
     `method` is "levelwise", which extends frequent itemsets one item per level, or
     "fpgrowth", Spark ML's FP-growth for one group only. "auto" takes FP-growth for one
@@ -155,8 +155,7 @@ def _finish(
         "freq",
         (F.col("freq").cast("double") / F.col("n_baskets").cast("double")).alias("support"),
     )
-    result = result.persist(storage)
-    result.count()
+    result = stored(result)
     for df in levels + release:
         df.unpersist()
     return result
@@ -172,7 +171,7 @@ def _levelwise(pruned: DataFrame, keys: list[str], lim_side: DataFrame, storage:
         F.array("item").alias("itemset"),
         F.slice("_all_items", (F.col("pos") + 2).cast("int"), (F.size("_all_items") - F.col("pos") - 1).cast("int")).alias("rest"),
     ).where(F.size("rest") > 0)
-    occ = _cut(occ)
+    occ = stored(occ)
     levels = []
     while True:
         ext = occ.select(*keys, "weight", "itemset", "rest", F.posexplode("rest").alias("pos", "x")).select(
@@ -194,7 +193,7 @@ def _levelwise(pruned: DataFrame, keys: list[str], lim_side: DataFrame, storage:
             level.unpersist()
             return levels
         levels.append(level)
-        occ = _cut(
+        occ = stored(
             ext.where(F.size("rest") > 0).join(
                 level.select(*keys, F.col("items").alias("itemset")), [*keys, "itemset"], "left_semi"
             )
@@ -227,12 +226,11 @@ def _fpgrowth(
     if num_partitions:
         fp = fp.setNumPartitions(int(num_partitions))
     model = fp.fit(data)
-    result = model.freqItemsets.select(
+    result = stored(model.freqItemsets.select(
         F.array_sort("items").alias("items"),
         F.col("freq").cast("bigint").alias("freq"),
         (F.col("freq").cast("double") / F.lit(float(n))).alias("support"),
-    ).persist(storage)
-    result.count()
+    ))
     if owned:
         data.unpersist()
     return result
@@ -278,7 +276,7 @@ def order_set_proposals(baskets_df: DataFrame, itemsets: DataFrame, most: int =
     On a tie the larger set comes first, then the first one by name. Choosing ends early when
     nothing is saved.
     """
-    left = _cut(basket_patterns(baskets_df))
+    left = stored(basket_patterns(baskets_df))
     candidates = itemsets.where(F.size("items") >= 2).select("items")
     chosen = []
     while len(chosen) < most:
@@ -290,7 +288,7 @@ def order_set_proposals(baskets_df: DataFrame, itemsets: DataFrame, most: int =
         chosen.append((len(chosen) + 1, *best))
         used = F.array(*map(F.lit, best["items"]))
         rest = F.when(F.size(F.array_except(used, "items")) == 0, F.array_except("items", used)).otherwise(F.col("items"))
-        left = _cut(left.select(rest.alias("items"), "weight").groupBy("items").agg(F.sum("weight").alias("weight")))
+        left = stored(left.select(rest.alias("items"), "weight").groupBy("items").agg(F.sum("weight").alias("weight")))
     return baskets_df.sparkSession.createDataFrame(chosen, "rank bigint, items array<string>, n_baskets bigint, saved bigint")
 
 

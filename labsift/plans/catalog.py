@@ -318,7 +318,7 @@ def top_rules_by_lift(spark: SparkSession, folder: str, k: int = TOP_K) -> DataF
 
 def test_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Per basket, items the rules predict but that were not ordered."""
-    b = B.baskets(lab(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    b = M.stored(B.baskets(lab(spark, folder)))
     n = b.count()
     if n == 0:
         return b.withColumn("recommended", F.array().cast("array<string>"))
@@ -329,7 +329,7 @@ def test_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def rules_allow_list(spark: SparkSession, folder: str) -> DataFrame:
     """Measured rules from baskets built with the battery allow list."""
-    b = B.baskets_allow_list(lab(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    b = M.stored(B.baskets_allow_list(lab(spark, folder)))
     n = b.count()
     if n == 0:
         return spark.createDataFrame([], ST.RULE_SCHEMA)
@@ -338,7 +338,7 @@ def rules_allow_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _grouped_rules(b: DataFrame, group: str) -> DataFrame:
-    b = b.persist(StorageLevel.MEMORY_AND_DISK)
+    b = M.stored(b)
     totals = M.group_totals(b, [group])
     sets = M.frequent_itemsets(b, MIN_SUPPORT, group_cols=[group], totals=totals)
     return RU.rules_with_measures(sets, min_confidence=MIN_CONFIDENCE, group_cols=[group], totals=totals)

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from labsift.operators.baskets import baskets
-from labsift.operators.mining import check_support, frequent_itemsets
+from labsift.operators.mining import check_support, frequent_itemsets, stored
 from labsift.operators.rules import check_confidence, rules_with_measures
 from labsift.sinks.reports import itemset_lines, rule_lines, write_lines
 from labsift.sources.lab_table import LabSource, read_lab_table
@@ -36,7 +36,7 @@ def mine_rules(
     min_confidence: float = 0.8,
     exclude: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame, int]:
-    """(itemsets, rules, N) for a lab table; itemsets are persisted."""
+    """(itemsets, rules, N) for a lab table; itemsets are stored in the checkpoint folder."""
     check_support(min_support)
     check_confidence(min_confidence)
     b = baskets(lab, exclude=exclude).persist(StorageLevel.MEMORY_AND_DISK)
@@ -71,8 +71,7 @@ def run_order_mining_job(
     lab = read_lab_table(spark, source, dataset)
     sets, rules, _ = mine_rules(lab, min_support, min_confidence)
     out = mining_outputs(output_dir, dataset)
-    rules = rules.persist(StorageLevel.MEMORY_AND_DISK)
+    rules = stored(rules)
     write_lines(itemset_lines(sets), out.itemsets)
     write_lines(rule_lines(rules), out.rules)
-    sets.unpersist()
     return rules

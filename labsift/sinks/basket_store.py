@@ -1,80 +1,34 @@
 """A stored basket table that batches of new lab rows extend.
 
-Layout: `data` has the baskets as Parquet, one folder per merge and order date; `versions`
-has a row for each date that a merge wrote. The latest merge of a date holds all its baskets.
-New rows mostly belong to recent orders, so a merge reads and writes few dates.
-
-A merge first writes its dates to a folder of its own, then adds one small file to
-`versions`. That file appears whole or not at all, and is the moment from which readers see
-the merge. A stop before it changes nothing; the rest it leaves is never read. Merging is a
-set union, so a stream that replays a batch after a restart changes nothing either. Folders
-that later merges replaced stay until the storage's own retention removes them.
+Merging is a set union of items by patient and order time. So late rows extend their basket,
+and a stream that replays a batch after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsift.schema import BASKET_KEY, ORDERED_AT, PATIENT
-from labsift.session import path_exists
+from labsift.sinks.merge_log import MergeLog
 
-DATE_COL = "order_date"
+_BASKETS = f"{PATIENT} string, {ORDERED_AT} timestamp_ntz, items array<string>"
 
-_BASKETS = f"{PATIENT} string, {ORDERED_AT} timestamp_ntz, items array<string>, {DATE_COL} date"
-_VERSIONS = f"merge bigint, folder string, {DATE_COL} date"
 
+def _united(baskets: DataFrame) -> DataFrame:
+    items = F.array_sort(F.array_distinct(F.flatten(F.collect_list("items"))))
+    return baskets.groupBy(*BASKET_KEY).agg(items.alias("items"))
 
-def _versions(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
-    """Latest merge and its folder by order date; as many as calendar days have orders."""
-    if not path_exists(spark, f"{path}/versions"):
-        return {}
-    written = spark.read.schema(_VERSIONS).parquet(f"{path}/versions")
-    latest = written.groupBy(DATE_COL).agg(F.max(F.struct("merge", "folder")).alias("last"))
-    return {str(r[DATE_COL]): tuple(r["last"]) for r in latest.collect()}
 
-
-def _read(spark: SparkSession, path: str, versions: dict[str, tuple[int, str]]) -> DataFrame:
-    if not versions:
-        return spark.createDataFrame([], _BASKETS)
-    data = f"{path}/data"
-    dates = [f"{data}/folder={folder}/{DATE_COL}={date}" for date, (_, folder) in versions.items()]
-    return spark.read.schema(_BASKETS).option("basePath", data).parquet(*dates).select(*BASKET_KEY, "items", DATE_COL)
+def basket_store(spark: SparkSession, path: str) -> MergeLog:
+    return MergeLog(spark, path, _BASKETS, _united)
 
 
 def read_baskets(spark: SparkSession, path: str) -> DataFrame:
     """The stored baskets: (Patient_MRN, Ordered_Datetime, items); none before a merge."""
-    return _read(spark, path, _versions(spark, path)).select(*BASKET_KEY, "items")
-
+    return basket_store(spark, path).read()
 
-def merge_baskets(spark: SparkSession, path: str, batch_baskets: DataFrame) -> int:
-    """Merge baskets of a batch (key..., items) into the store at `path`.
 
-    Keys already stored get the union of items; new keys are inserted. One merge runs at a
-    time. Returns the number of order dates it wrote.
-    """
-    batch = batch_baskets.select(*BASKET_KEY, "items", F.to_date(ORDERED_AT).alias(DATE_COL))
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        dates = [r[0] for r in batch.select(DATE_COL).distinct().collect()]
-        if not dates:
-            return 0
-        versions = _versions(spark, path)
-        touched = {str(d): versions[str(d)] for d in dates if str(d) in versions}
-        merged = (
-            _read(spark, path, touched)
-            .unionByName(batch)
-            .groupBy(DATE_COL, *BASKET_KEY)
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        )
-        number, folder = max((n for n, _ in versions.values()), default=0) + 1, uuid.uuid4().hex
-        # Few tasks per date keep files large; Spark splits dates that are too large for one.
-        merged.hint("rebalance", DATE_COL).write.partitionBy(DATE_COL).parquet(f"{path}/data/folder={folder}")
-        switch = spark.createDataFrame([(number, folder, d) for d in dates], _VERSIONS)
-        switch.repartition(1).write.mode("append").parquet(f"{path}/versions")
-        return len(dates)
-    finally:
-        batch.unpersist()
+def merge_baskets(spark: SparkSession, path: str, batch_baskets: DataFrame) -> None:
+    """Merge baskets of a batch (key..., items) into the store at `path`."""
+    basket_store(spark, path).merge(batch_baskets.select(*BASKET_KEY, "items"))

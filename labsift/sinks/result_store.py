@@ -1,32 +1,17 @@
 """A stored table of current results that batches of messages update by key.
 
-Every merge writes the latest version of each result in its batch to a folder of its own.
-Reading takes the latest version over all folders, so a result that arrives out of order, twice
-or in several batches comes out the same. Cancelled results stay in the folders, where they
-outrank older versions that are still to come, and are left out when reading.
-
-Once eight folders of about one size are there, the next merge joins them to a larger one. So a
-message is rewritten a few times only, and few folders are read, however many batches arrive.
-
-`versions` has the folders in use after each merge. A merge adds one small file there as its
-last step, which appears whole or not at all; a stop before it changes nothing, and merging a
-batch again after a restart changes nothing either. One merge runs at a time.
+Of each result the latest version is kept, so results may arrive out of order, twice or in
+several batches. Cancelled results stay stored, where they outrank older versions that are
+still to come, and are left out when reading.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsift.operators.messages import CANCELLED, MESSAGE_ID, MESSAGE_SCHEMA, RECEIVED_AT, RESULT_KEY, STATUS, VERSION
-from labsift.session import path_exists
-
-#: Folders of one size that are joined.
-JOINED_FOLDERS = 8
-
-_VERSIONS = "version long, folder string, level int"
+from labsift.sinks.merge_log import MergeLog
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
@@ -39,36 +24,15 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return rows.select("_latest.*")
 
 
-def _in_use(spark: SparkSession, path: str) -> tuple[int, list[tuple[str, int]]]:
-    """The last version and its (folder, level); a few dozen folders at most."""
-    if not path_exists(spark, f"{path}/versions"):
-        return 0, []
-    rows = spark.read.schema(_VERSIONS).parquet(f"{path}/versions")
-    last = rows.agg(F.max("version")).first()[0] or 0
-    return last, [(r["folder"], r["level"]) for r in rows.where(F.col("version") == last).collect()]
-
-
-def _read(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], MESSAGE_SCHEMA)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(*[f"{path}/data/{f}" for f in folders])
+def result_store(spark: SparkSession, path: str) -> MergeLog:
+    return MergeLog(spark, path, MESSAGE_SCHEMA, latest_messages)
 
 
 def merge_results(spark: SparkSession, path: str, messages: DataFrame) -> None:
     """Update the results stored at `path` with a batch of messages."""
-    version, folders = _in_use(spark, path)
-    level, joined = 0, []
-    while len(same := [f for f, own in folders if own == level]) >= JOINED_FOLDERS - 1:
-        joined += same
-        level += 1
-    new = uuid.uuid4().hex
-    latest_messages(_read(spark, path, joined).unionByName(messages)).write.parquet(f"{path}/data/{new}")
-    kept = [(version + 1, f, own) for f, own in folders if f not in joined] + [(version + 1, new, level)]
-    spark.createDataFrame(kept, _VERSIONS).repartition(1).write.mode("append").parquet(f"{path}/versions")
+    result_store(spark, path).merge(messages)
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
     """The current message of every result that isn't cancelled; none before a merge."""
-    _, folders = _in_use(spark, path)
-    latest = latest_messages(_read(spark, path, [f for f, _ in folders]))
-    return latest.where(~F.col(STATUS).eqNullSafe(F.lit(CANCELLED)))
+    return result_store(spark, path).read().where(~F.col(STATUS).eqNullSafe(F.lit(CANCELLED)))

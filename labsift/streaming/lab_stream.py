@@ -30,7 +30,7 @@ from labsift.operators.mining import frequent_itemsets
 from labsift.operators.rules import rules_with_measures
 from labsift.operators.summaries import NEGATION_METRICS, POLARITY_METRICS, result_summary
 from labsift.schema import LAB_SCHEMA, RESULT, TEST_NAME
-from labsift.sinks.basket_store import merge_baskets, read_baskets
+from labsift.sinks.basket_store import basket_store, merge_baskets, read_baskets
 from labsift.sinks.result_store import merge_results, read_results
 from labsift.session import path_exists
 
@@ -191,34 +191,38 @@ def rules_refresh_stream(
     trigger: dict | None = None,
 ) -> DataFrame | StreamingQuery:
     """Merge each batch into the basket store and recompute itemsets and measured rules over
-    all stored baskets every `refresh_every` batches, and at the end for the batches since."""
+    all stored baskets every `refresh_every` batches, and at the end for the batches since.
+
+    The written rules have the number of merges they cover in `merges`. So rules that a stopped
+    run left behind are recomputed by the next one, also if nothing new arrived.
+    """
     if refresh_every < 1:
         raise ValueError("refresh_every must be at least 1")
-    merged = {"since_refresh": 0}
+    baskets_so_far = basket_store(spark, store)
+
+    def covered() -> int:
+        if not path_exists(spark, output):
+            return 0
+        return spark.read.schema("merges long").parquet(output).agg(F.max("merges")).first()[0] or 0
 
     def refresh() -> None:
-        merged["since_refresh"] = 0
-        stored = read_baskets(spark, store)
+        merges, stored = baskets_so_far.version, baskets_so_far.read()
         n = stored.count()
         if n == 0:
             return
         sets = frequent_itemsets(stored, min_support, n_baskets=n)
-        rules_with_measures(sets, n_baskets=n, min_confidence=min_confidence).repartition(1).write.mode(
-            "overwrite"
-        ).parquet(output)
-        sets.unpersist()
+        rules = rules_with_measures(sets, n_baskets=n, min_confidence=min_confidence)
+        rules.withColumn("merges", F.lit(merges)).repartition(1).write.mode("overwrite").parquet(output)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_baskets(spark, store, baskets(batch))
-        merged["since_refresh"] += 1
-        if merged["since_refresh"] >= refresh_every:
+        if baskets_so_far.version - covered() >= refresh_every:
             refresh()
 
     running = _run(stream, checkpoint, upsert, "append", trigger)
     if running:
         return running
-    # Rules may also be missing because a run stopped between a merge and its refresh.
-    if merged["since_refresh"] or not path_exists(spark, output):
+    if baskets_so_far.version > covered():
         refresh()
     if not path_exists(spark, output):
         return spark.createDataFrame([], RULE_SCHEMA)

@@ -6,7 +6,7 @@ import pytest
 from labsift.operators import baskets as B
 from labsift.operators import summaries as S
 from labsift.plans.tables import lab
-from labsift.sinks.basket_store import merge_baskets, read_baskets
+from labsift.sinks.basket_store import basket_store, merge_baskets, read_baskets
 from labsift.streaming import lab_stream as ST
 
 
@@ -129,7 +129,7 @@ def test_merge_ignores_what_stopped_merges_left(spark, data_dir, tmp_path):
     store, cols = tmp_path / "store", ["Patient_MRN", "Ordered_Datetime", "items"]
     # A first write that stopped early, and one that stopped before its switch.
     (store / "versions" / "_temporary").mkdir(parents=True)
-    left = store / "data" / "folder=left" / "order_date=2024-01-01"
+    left = store / "data" / "left"
     left.mkdir(parents=True)
     B.baskets(rows).limit(5).write.mode("overwrite").parquet(str(left))
     assert read_baskets(spark, str(store)).count() == 0
@@ -137,6 +137,45 @@ def test_merge_ignores_what_stopped_merges_left(spark, data_dir, tmp_path):
     assert as_set(read_baskets(spark, str(store)), cols) == as_set(B.baskets(rows), cols)
 
 
+def test_unused_folders_can_be_deleted(spark, data_dir, tmp_path):
+    import shutil
+
+    rows, path = lab(spark, f"{data_dir}/sf0.001"), str(tmp_path / "store")
+    # One merge more than are joined to a larger folder; the first one has the oldest orders.
+    parts = [rows.where(f"pmod(hash(Order_Number), 9) = {i}") for i in range(9)]
+    for part in parts:
+        merge_baskets(spark, path, B.baskets(part))
+    unused = basket_store(spark, path).unused_folders()
+    assert len(unused) == 7
+    for folder in unused:
+        shutil.rmtree(folder.removeprefix("file:"))
+    cols = ["Patient_MRN", "Ordered_Datetime", "items"]
+    assert as_set(read_baskets(spark, path), cols) == as_set(B.baskets(rows), cols)
+    assert basket_store(spark, path).unused_folders() == []
+
+
+def test_rules_of_a_stopped_run_are_refreshed(spark, data_dir, arriving, tmp_path):
+    from labsift.plans.mining_job import mine_rules
+
+    landing, paths = stage(arriving, tmp_path, 2), [str(tmp_path / x) for x in ("store", "rules", "ckpt")]
+    ST.rules_refresh_stream(spark, ST.read_lab_stream(spark, landing), *paths)
+    # As if a run had stopped after it merged everything else and before its refresh.
+    merge_baskets(spark, paths[0], B.baskets(lab(spark, f"{data_dir}/sf0.001")))
+    got = ST.rules_refresh_stream(spark, ST.read_lab_stream(spark, landing), *paths, refresh_every=5)
+    cols = ["antecedent", "consequent", "freq_union", "freq_antecedent", "freq_consequent"]
+    assert as_set(got, cols) == as_set(mine_rules(lab(spark, f"{data_dir}/sf0.001"))[1], cols)
+
+
+def test_jobs_leave_nothing_cached(spark, data_dir):
+    from labsift.plans import catalog
+
+    spark.catalog.clearCache()
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for job in (catalog.test_recommendations, catalog.rules_allow_list, catalog.rules_by_site, catalog.order_mining_job):
+        job(spark, f"{data_dir}/sf0.001").count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
 def test_rules_are_mined_once_per_interval(spark, arriving, tmp_path, monkeypatch):
     mined = []
     mine = ST.frequent_itemsets
