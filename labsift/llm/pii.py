@@ -8,7 +8,8 @@ and candidates that hold one are positive examples. So are candidates that show
 or a word before them what they are. A threshold per kind, calibrated on texts that the trees
 haven't seen, selects candidates only where nearly all of that score are personal data.
 
-Model and formats are expressions over the text's own row: no text is shuffled.
+Model and formats are expressions over the text's own row: no text is shuffled. Long texts are
+searched in pieces, so time grows with a text's length only.
 """
 
 from __future__ import annotations
@@ -48,6 +49,14 @@ CANDIDATES = {
 }
 _FOUR_BYTES = rf"^{_BYTE}(?:\x20?[\[(]?\.[\])]?\x20?{_BYTE}){{3}}$"
 
+#: Characters of a piece, about. It ends between two letters with a space, where no span can be;
+#: a longer text without such a place is one piece.
+PIECE = 8_192
+_PIECE = rf"(?s).{{{PIECE}}}.*?\p{{L}}\x20(?=\p{{L}})|.+"
+
+#: Characters before a span that tell what it is.
+NEAR = 24
+
 #: Most texts, about, that the model learns from. A fixed share of all texts calibrates it.
 SAMPLE_TEXTS = 20_000
 
@@ -62,8 +71,13 @@ FEATURES = (
 _CUE = r"(?i)mail|tel|phone|fon|call|card|karte|carte|tarjeta|\bip\b|contact"
 
 
+def _pieces(text: Column) -> Column:
+    """The text as an array of pieces; joined, they are the text."""
+    return F.when(F.length(text) <= 2 * PIECE, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)))
+
+
 def _spans(text: Column, pattern: str) -> Column:
-    """Matches of a pattern: start, end (exclusive), text and up to 24 characters around."""
+    """Matches of a pattern: start, end (exclusive), text and what is around."""
     gaps = F.split(text, pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
@@ -71,7 +85,7 @@ def _spans(text: Column, pattern: str) -> Column:
         near = lambda hit, i: F.struct(
             F.length(F.get(gaps, i)).alias("gap"),
             hit.alias("hit"),
-            F.right(F.get(gaps, i), F.lit(24)).alias("before"),
+            F.right(F.get(gaps, i), F.lit(NEAR)).alias("before"),
             F.left(F.get(gaps, i + 1), F.lit(1)).alias("after"),
         )
         none = F.expr(
@@ -216,7 +230,8 @@ def _rewritten(text: Column, spans: Column) -> Column:
 
 def _cases(texts: DataFrame) -> DataFrame:
     """(label, features) of all candidates that exact formats leave to the model."""
-    whole = texts.select("text", _exact(F.col("text")).alias("spans"))
+    pieces = texts.select(F.explode(_pieces(F.col("text"))).alias("text"))
+    whole = pieces.select("text", _exact(F.col("text")).alias("spans"))
     other = whole.select(_rewritten(F.col("text"), F.col("spans")).alias("other")).select("other.*")
     seen = other.select("spans", _exact(F.col("text")).alias("exact"), _candidates(F.col("text"), judged=True).alias("x"))
     left = seen.select("spans", F.explode(F.filter("x", lambda x: ~_overlaps(F.col("exact"), x))).alias("x"))
@@ -288,6 +303,41 @@ def fit_selector(df: DataFrame, text: str = "text", sample_texts: int = SAMPLE_T
     return Selector(model, tuple(thresholds))
 
 
+def _found(text: Column, selector: Selector) -> Column:
+    """The text's pieces as (text, at, exact, all): where each begins, and its spans from there.
+
+    `exact` has the spans in exact format, `all` the selected candidates, too.
+    """
+
+    def searched(piece: Column, ahead: Column, at: Column) -> Column:
+        skipped = F.length(ahead)
+
+        def own(spans: Column) -> Column:
+            moved = lambda x: F.struct((x["start"] - skipped).alias("start"), x["kind"].alias("kind"), (x["end"] - skipped).alias("end"))
+            return F.transform(F.filter(spans, lambda x: x["start"] >= skipped), moved)
+
+        def both(whole: Column) -> Column:
+            def with_candidates(exact: Column) -> Column:
+                if selector.model is None or min(selector.thresholds) == float("inf"):
+                    return F.struct(piece.alias("text"), at.alias("at"), own(exact).alias("exact"), own(exact).alias("all"))
+                chosen = F.filter(_candidates(whole), lambda x: selector.selects(x) & ~_overlaps(exact, x))
+                every = F.array_sort(F.array_distinct(F.concat(own(exact), own(chosen))))
+                return F.struct(piece.alias("text"), at.alias("at"), own(exact).alias("exact"), every.alias("all"))
+
+            return let(_exact(whole), with_candidates)
+
+        return let(F.concat(ahead, piece), both)
+
+    def each(pieces: Column) -> Column:
+        sizes = F.transform(pieces, F.length)
+        at = lambda i: F.aggregate(F.slice(sizes, F.lit(1), i), F.lit(0), lambda total, n: total + n)
+        # What stands before a piece tells about its first span.
+        ahead = lambda i: F.coalesce(F.right(F.get(pieces, i - 1), F.lit(NEAR)), F.lit(""))
+        return F.transform(pieces, lambda piece, i: searched(piece, ahead(i), at(i)))
+
+    return let(_pieces(text), each)
+
+
 def find(df: DataFrame, selector: Selector, text: str = "text") -> DataFrame:
     """The rows with `exact_spans` and `pii_spans`, which has the selected candidates, too.
 
@@ -295,13 +345,13 @@ def find(df: DataFrame, selector: Selector, text: str = "text") -> DataFrame:
     the kind in KINDS. A candidate that touches an exact span adds nothing. Null and empty
     texts have no spans.
     """
-    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    found = df.withColumn("exact_spans", _exact(whole))
-    if selector.model is None or min(selector.thresholds) == float("inf"):
-        return found.withColumn("pii_spans", F.col("exact_spans"))
-    chosen = F.filter(_candidates(whole), lambda x: selector.selects(x) & ~_overlaps(F.col("exact_spans"), x))
-    added = F.transform(chosen, lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
-    return found.withColumn("pii_spans", F.array_sort(F.array_distinct(F.concat("exact_spans", added))))
+    found = df.withColumn("_found", _found(F.coalesce(F.col(text).cast("string"), F.lit("")), selector))
+
+    def placed(spans: str) -> Column:
+        moved = lambda p, x: F.struct((p["at"] + x["start"]).alias("start"), x["kind"].alias("kind"), (p["at"] + x["end"]).alias("end"))
+        return F.flatten(F.transform("_found", lambda p: F.transform(p[spans], lambda x: moved(p, x))))
+
+    return found.withColumns({"exact_spans": placed("exact"), "pii_spans": placed("all")}).drop("_found")
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -325,6 +375,7 @@ def redact(df: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS)
     """The rows with personal data in their texts replaced; other columns stay as they are."""
     columns = df.columns
     row = df.select(F.struct(*columns).alias("row"), F.col(text).cast("string").alias("text"))
-    found = find(row, fit_selector(df, text, sample_texts), "text")
-    clean = redacted(F.col("text"), F.col("pii_spans"))
+    found = row.withColumn("found", _found(F.coalesce("text", F.lit("")), fit_selector(df, text, sample_texts)))
+    whole = F.array_join(F.transform("found", lambda p: redacted(p["text"], p["all"])), "")
+    clean = F.when(F.col("text").isNotNull(), whole)
     return found.select(*[clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in columns])

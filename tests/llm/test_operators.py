@@ -163,6 +163,16 @@ def test_redaction(spark):
     assert rows[2]["text"] is None
 
 
+def test_long_texts_are_searched_whole(spark):
+    # Made-up addresses, many pieces long; positions count code points.
+    words = [f"é😀 w{i} a{i}@b.example.org, 10.0.{i % 256}.{i % 99} or" for i in range(20_000)]
+    text = " ".join(words)
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = pii.find(df, pii.Selector()).first()
+    assert [text[x["start"] : x["end"]] for x in found["exact_spans"]] == [y for i in range(20_000) for y in (f"a{i}@b.example.org", f"10.0.{i % 256}.{i % 99}")]
+    assert pii.redact(df).first()["text"] == " ".join(f"é😀 w{i} <email>, <ip> or" for i in range(20_000))
+
+
 def test_kinds_that_few_texts_have_are_calibrated_on_all_texts(spark):
     rng = random.Random(7)
     word = lambda: "".join(rng.choices("abcdefghij", k=6))
