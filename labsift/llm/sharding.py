@@ -1,11 +1,13 @@
 """Shards of equal size that keep linked rows together, by balanced label propagation.
 
-Rows of the same group are linked. A group that fits a shard starts whole in one, the rows of
-larger groups in the shard of their hash. In each round, the rows of a group look where most
-of their group is and move there, as far as that shard has room: small groups first, and of
-the last ones that fit, a share. A group too large for one shard fills several. Shards with too
-many linked rows then pass whole groups on. At the end, shards above their size give rows away,
-rows without a link first, so that the numbers of rows differ by one at most.
+Rows of the same group are linked. Every row starts in the shard of its own hash. In each round,
+the rows of a group look where most of their group is and move there, as far as that shard has
+room: small groups first, and of the last ones that fit, a share. Shards may grow a little
+beyond their size meanwhile, so that moves don't block each other. Groups that are still split
+when no move gains any more, though a shard could hold them, are put into one. A group too
+large for one shard fills several. Shards with too many linked rows then pass whole groups on.
+At the end, shards above their size give rows away, rows without a link first, so that the
+numbers of rows differ by one at most.
 
 Groups move in cells of rows with the same hash, so a group with very many rows is spread
 over many tasks like any other data.
@@ -28,6 +30,9 @@ CELLS = 4096
 #: Groups of more than this part of a shard are large: few, and placed one by one.
 LARGE = 1 / 64
 
+#: How much larger than its size a shard may be while rows move.
+SLACK = 1.1
+
 #: Rounds in a row that may fail to bring shards closer to their size before groups stay.
 TRIES = 4
 
@@ -105,6 +110,15 @@ def started(cells: DataFrame, shards: int, quota: int) -> DataFrame:
     return cells.join(sizes, "group").select("group", "cell", start.cast("int").alias("shard"), "n")
 
 
+def mended(cells: DataFrame, shards: int, quota: int) -> DataFrame:
+    """`cells` with the groups that are split but fit a shard put into one each."""
+    apart = cells.groupBy("group").agg(F.min("shard").alias("least"), F.max("shard").alias("most")).where("least < most")
+    apart = settle(apart.select("group"))
+    if apart.isEmpty():
+        return cells
+    return settle(started(cells.join(apart, "group", "left_semi"), shards, quota).unionByName(cells.join(apart, "group", "left_anti")))
+
+
 def levelled(cells: DataFrame, shards: int, quota: int) -> DataFrame:
     """`cells` after shards above `quota` passed whole groups on to those below, small ones first."""
     best, least, failed = cells, None, 0
@@ -187,8 +201,8 @@ def shard(df: DataFrame, key: str = "doc_id", text: str = "text", shards: int =
     cells = rows.groupBy("group", "cell", "shard").agg(F.count("*").alias("n"))
     linked = cells.groupBy("group").agg(F.sum("n").alias("rows")).where("rows > 1").select("group")
     quota = rows.count() // shards
-    cells = settle(started(cells.join(linked, "group", "left_semi"), shards, quota))
-    cells = levelled(propagate(cells, shards, quota), shards, quota)
+    cells = propagate(settle(cells.join(linked, "group", "left_semi")), shards, int(SLACK * quota))
+    cells = levelled(mended(cells, shards, quota), shards, quota)
     cells = cells.select("group", "cell", F.col("shard").alias("final"))
     placed = rows.join(cells, ["group", "cell"], "left").select(
         "key", "size", "text_crc32", "group", F.coalesce("final", "shard").alias("shard"), F.col("final").isNotNull().alias("linked")

@@ -141,6 +141,16 @@ def test_copies_share_a_shard_when_all_texts_have_one(spark):
     assert sum(shards[i] != shards[i + 1] for i in range(0, 4000, 2)) <= 16
 
 
+def test_propagation_brings_groups_together(spark):
+    # Groups of two to seven rows, each row in a shard of its own hash at first.
+    df = spark.range(9000).selectExpr("id div (2 + id % 6) as g", "id as cell", "1L as n", "cast(pmod(xxhash64(id), 8) as int) as shard")
+    cells = df.select(F.col("g").cast("string").cast("binary").alias("group"), "cell", "shard", "n")
+    split = lambda c: c.groupBy("group").agg(F.count_distinct("shard").alias("k")).where("k > 1").count()
+    moved = sharding.propagate(cells, 8, int(sharding.SLACK * 9000 / 8))
+    assert split(moved) < 0.2 * split(cells)
+    assert moved.groupBy("shard").count().agg(F.max("count")).first()[0] < 1.25 * 9000 / 8
+
+
 def test_filters_keep_columns_and_rows(spark):
     # Made-up prose; the extra column has the name of a measure.
     text = "This is a plain text with enough different words to be kept by all rules."
