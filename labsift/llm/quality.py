@@ -25,6 +25,9 @@ WINDOW = 5
 #: About so many rows tell the order of the rules.
 SAMPLE_ROWS = 2_000
 
+#: Measures that an assessment has for every text.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 Measures = dict[str, Column]
 
 
@@ -152,15 +155,19 @@ def keep(df: DataFrame, rules: Sequence[Rule] | None = None, text: str = "text")
     return df.where(_about(F.col(text), lambda m: _cascade(rules, m)).isNull())
 
 
-def assess(df: DataFrame, rules: Sequence[Rule] | None = None, text: str = "text") -> DataFrame:
-    """All rows with every measure, `kept`, and `rejected_by`, the rule that rejected first."""
+def assess(df: DataFrame, rules: Sequence[Rule] | None = None, text: str = "text", reported: Sequence[str] = REPORTED) -> DataFrame:
+    """All rows with the `reported` measures, `kept`, and `rejected_by`, the rule that rejected first.
+
+    Other measures are taken only where the cascade comes to a rule that needs them.
+    """
     rules = ordered(df, default_rules() if rules is None else rules, text)
-    names = list(measures(F.lit(""), F.array(F.lit(""))))
-    measured = df.withColumn("__m", _about(F.col(text), lambda m: F.struct(*[m[n].alias(n) for n in names])))
-    verdict = _cascade(rules, {n: F.col(f"__m.{n}") for n in names})
-    return (
-        measured.withColumn("rejected_by", verdict)
-        .withColumn("kept", F.col("rejected_by").isNull())
-        .withColumns({n: F.col(f"__m.{n}") for n in names})
-        .drop("__m")
-    )
+
+    def told(m: Measures) -> Column:
+        taken = F.struct(*[m[n].alias(n) for n in reported])
+        verdict = lambda known: _cascade(rules, m | {n: known[n] for n in reported}).alias("rejected_by")
+        return let(taken, lambda known: F.struct(known.alias("measures"), verdict(known)))
+
+    found = df.withColumn("__found", _about(F.col(text), told))
+    columns = {n: F.col(f"__found.measures.{n}") for n in reported}
+    rejected_by = F.col("__found.rejected_by")
+    return found.withColumns({"rejected_by": rejected_by, "kept": rejected_by.isNull(), **columns}).drop("__found")
