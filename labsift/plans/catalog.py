@@ -9,6 +9,8 @@ beside `spark.checkpoint.dir`) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from labsift.plans.mining_job import mine_rules, run_order_mining_job
 from labsift.plans.summary_job import run_result_summary_job, write_unclassified
 from labsift.plans.tables import LAB_TABLE, dataset_label, lab, table
 from labsift.schema import BASKET_KEY, LAB_CODE, LAB_COLUMNS
-from labsift.session import run_folder, shared_root
+from labsift.session import run_folder
 from labsift.sinks import reports as REP
 from labsift.sources.lab_table import parquet_source, results_for_test as _results_for_test
 from labsift.streaming import lab_stream as ST
@@ -423,9 +425,14 @@ def lab_results_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lab_results_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the table at a stable path per data set, so a rerun replaces it."""
-    path = f"{shared_root(spark)}/tables/lab_results_landed/{dataset_label(folder)}"
-    return land_lab_results(lab(spark, folder), path)
+    """Land the table as a managed one with a name per data set, so a rerun replaces it.
+
+    A catalog that ends with the session would find its own earlier files in the way, so the
+    name then has the session's, too.
+    """
+    lasting = spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory"
+    name = f"lab_results_{dataset_label(folder)}" + ("" if lasting else f"_{spark.sparkContext.applicationId}")
+    return land_lab_results(lab(spark, folder), table_name=re.sub(r"\W+", "_", name).lower())
 
 
 # ---------------------------------------------------------------- streams

@@ -20,12 +20,17 @@ def with_order_month(lab: DataFrame) -> DataFrame:
 
 def land_lab_results(
     lab: DataFrame,
-    path: str,
+    path: str | None = None,
     table_name: str | None = None,
     max_records_per_file: int = 5_000_000,
 ) -> DataFrame:
-    """Write every row (repeats kept) under `path`, partitioned by `order_month`, and
-    register it as `table_name` when given. Returns the landed table."""
+    """Write every row (repeats kept), partitioned by `order_month`; returns the landed table.
+
+    With `table_name` alone the catalog manages the table and its files; with `path` the
+    files are there, registered under `table_name` if that is given, too.
+    """
+    if not (path or table_name):
+        raise ValueError("a landed table needs a path or a name")
     spark: SparkSession = lab.sparkSession
     rows = with_order_month(lab)
     # No shuffle: each task writes the months it holds. Rows arrive roughly in order
@@ -38,7 +43,7 @@ def land_lab_results(
         .format("parquet")
     )
     if table_name:
-        writer.option("path", path).saveAsTable(table_name)
+        (writer.option("path", path) if path else writer).saveAsTable(table_name)
         landed = spark.table(table_name)
     else:
         writer.save(path)

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
@@ -34,6 +35,13 @@ def spark(tmp_path_factory):
     spark.stop()
 
 
+@pytest.fixture(autouse=True)
+def nothing_stays_cached(spark):
+    """What one test caches doesn't show in the plans of the next."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def lab_df(spark):
     from labsift.schema import LAB_SCHEMA

@@ -101,3 +101,13 @@ def test_landing_is_partitioned_and_rerun_replaces(spark, data_dir, tmp_path):
     months = {r.order_month for r in landed.select("order_month").distinct().collect()}
     assert all(m is None or m.day == 1 for m in months)
     assert any(p.name.startswith("order_month=") for p in (tmp_path / "landed").iterdir())
+
+
+def test_landed_table_is_managed(spark, data_dir):
+    from labsift.plans import catalog
+
+    for _ in range(2):
+        landed = catalog.lab_results_landing(spark, f"{data_dir}/sf0.001")
+    assert landed.count() == catalog.lab_results_scan(spark, f"{data_dir}/sf0.001").count()
+    tables = [t for t in spark.catalog.listTables() if t.name.startswith("lab_results_sf0_001")]
+    assert [t.tableType for t in tables] == ["MANAGED"]
