@@ -303,6 +303,29 @@ def test_results_are_the_same_in_any_order_with_repeats_and_restarts(spark, data
     assert len(got.inputFiles()) < 100
 
 
+def test_monthly_itemsets_with_a_stop(spark, data_dir, tmp_path, monkeypatch):
+    from labsift.sinks.merge_log import MergeLog
+
+    read = table(spark, f"{data_dir}/sf0.001", "result_messages").where("received_at < '2023-06-01'")
+    path, merge = str(tmp_path / "monthly"), MergeLog.merge
+
+    def stopped(store, batch):
+        if store.version == 2:
+            raise InterruptedError
+        merge(store, batch)
+
+    # The third month stops between its counts and its baskets, and is done again.
+    monkeypatch.setattr(MergeLog, "merge", stopped)
+    with pytest.raises(InterruptedError):
+        C.monthly_itemsets(spark, read, path)
+    monkeypatch.setattr(MergeLog, "merge", merge)
+    messages, expected = read.collect(), []
+    for month in sorted({m["received_at"].date().replace(day=1) for m in messages}):
+        baskets = [*baskets_of([m for m in messages if m["received_at"].date().replace(day=1) <= month]).values()]
+        expected += [(month, [*s], len(baskets), n, n / len(baskets)) for s, n in itemsets_of(baskets).items()]
+    same(C.monthly_itemsets(spark, read, path), expected)
+
+
 @pytest.mark.parametrize("name", sorted(n for n, f in vars(C).items() if getattr(f, "__module__", "") == C.__name__))
 def test_empty_tables_give_no_rows(spark, data_dir, tmp_path, name):
     for part in ("lab_results", "result_messages"):
