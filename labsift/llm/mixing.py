@@ -101,7 +101,8 @@ def plan_sources(
 ) -> DataFrame:
     """(source, source_size, target, epochs, cut) for rows with `source`, `size` and `draw`.
 
-    A source is taken `epochs` times whole, and once more where the draw is at least `cut`.
+    A source is taken `epochs` times whole, and once more where the draw is at least `cut`;
+    if whole epochs meet the target, no text is taken once more, not even an empty one.
     Its taken words miss the target by half a text at most, or half the rows of one draw.
     """
     rows = rows.select("source", "size", "draw", _range(F.col("draw")).alias("range"))
@@ -118,7 +119,7 @@ def plan_sources(
     reached = ranges.select(by, "range", "range_size", F.sum("range_size").over(up_to).alias("reached"))
     ends = (
         reached.join(budgets.select("by", "rest"), "by")
-        .where("reached > rest")
+        .where("rest > 0 and reached > rest")
         .groupBy("by")
         .agg(F.min_by(F.struct("range", (F.col("reached") - F.col("range_size")).alias("before"), "rest"), "range").alias("end"))
         .select("by", "end.*")
