@@ -69,7 +69,7 @@ def parsed(df: DataFrame, text: str = "text") -> DataFrame:
     )
     return placed.withColumns(
         {
-            "body": F.trim(F.array_join(at(lambda level: level == 0), "\n")),
+            "body": F.trim(F.array_join(at(lambda level: level == 0), "\n"), F.lit(" \t\r\n")),
             "own_whole": _normal(depths(0)),
             "own_body": _normal(at(lambda level: level == 0)),
             "quoted_whole": _normal(depths(1)),
