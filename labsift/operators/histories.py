@@ -6,8 +6,11 @@ record number and time; rows without either take no part.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,37 +91,88 @@ def unusual_changes(lab: DataFrame, share: tuple[int, int] = (99, 100)) -> DataF
     )
 
 
+def _later_items(candidates: list[tuple[int, ...]], names: list[str]):
+    """A function for `mapInArrow` that counts the patients in whose history candidates occur.
+
+    Histories hold ascending `times` and, beside them, `codes`: places in `names`. Candidates
+    are sorted and of one length, so each goes on from the beginning it shares with the last.
+    """
+
+    def counted(batches):
+        totals = np.zeros(len(candidates), np.int64)
+        for batch in batches:
+            lengths = batch.column("codes").value_lengths().to_numpy()
+            codes = batch.column("codes").flatten().to_numpy()
+            times = batch.column("times").flatten().to_numpy(zero_copy_only=False)
+            patient = np.repeat(np.arange(len(lengths)), lengths)
+            # Baskets are numbered through the whole batch; the last number belongs to nobody.
+            begins = np.r_[True, (patient[1:] != patient[:-1]) | (times[1:] != times[:-1])][: len(codes)]
+            basket = np.cumsum(begins) - 1
+            owner = np.r_[patient[begins], -1]
+            by_code = np.argsort(codes, kind="stable")
+            cuts = np.searchsorted(codes[by_code], np.arange(1, len(names)))
+            places = [np.r_[held, len(owner) - 1] for held in np.split(basket[by_code], cuts)]
+
+            # For each item of the current candidate: who has got that far, and in which basket.
+            everyone = np.arange(len(lengths))
+            reached, last = [(everyone, np.searchsorted(owner[:-1], everyone) - 1)], ()
+            for k, candidate in enumerate(candidates):
+                shared = next((i for i, (a, b) in enumerate(zip(candidate, last, strict=False)) if a != b), 0)
+                del reached[shared + 1 :]
+                for code in candidate[shared:]:
+                    who, where = reached[-1]
+                    following = places[code][np.searchsorted(places[code], where, side="right")]
+                    own = owner[following] == who
+                    reached.append((who[own], following[own]))
+                totals[k] += len(reached[-1][0])
+                last = candidate
+        found = np.flatnonzero(totals)
+        sequences = pa.array([[names[code] for code in candidates[k]] for k in found], pa.list_(pa.string()))
+        yield pa.RecordBatch.from_arrays([sequences, pa.array(totals[found])], names=["sequence", "n"])
+
+    return counted
+
+
 def frequent_sequences(baskets_df: DataFrame, min_support: float = 0.05) -> DataFrame:
     """(sequence, n_patients, support): items that many patients get one after the other.
 
     A sequence occurs in a patient's history when ever later baskets hold its items in turn.
     It is frequent at `ceil(min_support * patients)` patients, in double precision.
 
-    Sequences grow by one item per step. For each patient with a frequent sequence, the step
-    keeps only when the sequence ends at the earliest: a later item extends it if the patient
-    gets that item after this. So a patient adds at most one row per frequent sequence, and
-    sequences have no greatest length. An item's order times of one patient form one array.
+    Each patient's history of frequent items is stored once, as one row. Sequences grow by one
+    item per step, without a greatest length: a step reads the histories and counts the
+    candidates, which are those whose beginning and end are frequent. Every task gets all
+    candidates of a step; their number depends on the support, not on the number of patients.
+    Only counts are shuffled, so the disk needed doesn't grow with the sequences of a patient.
     """
-    ensure_checkpoint_dir(baskets_df.sparkSession)
+    spark = baskets_df.sparkSession
+    ensure_checkpoint_dir(spark)
     min_support = check_support(min_support)
-    items = baskets_df.select(PATIENT, ORDERED_AT, F.explode("items").alias("item"))
-    times = items.groupBy(PATIENT, "item").agg(F.array_sort(F.collect_set(ORDERED_AT)).alias("times")).checkpoint()
-    patients = times.select(F.count_distinct(PATIENT)).first()[0]
+    # Beside its items, each basket gives a null, which counts the patients.
+    marked = F.array_append("items", F.lit(None).cast("string"))
+    held = baskets_df.where(F.size("items") > 0).select(PATIENT, F.explode(marked).alias("item")).distinct()
+    counts = held.groupBy("item").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    patients = (counts.where("item is null").first() or (None, 0))[1]
     enough = F.ceil(F.lit(min_support) * F.lit(float(patients)))
 
     def frequent(found: DataFrame) -> DataFrame:
-        counts = found.groupBy("sequence").agg(F.count(F.lit(1)).alias("n_patients"))
-        return counts.where(F.col("n_patients") >= enough).checkpoint()
+        return found.groupBy("sequence").agg(F.sum("n").alias("n_patients")).where(F.col("n_patients") >= enough).checkpoint()
 
-    found = times.select(PATIENT, F.array("item").alias("sequence"), F.col("times")[0].alias("reached"))
-    levels = [frequent(found)]
+    levels = [frequent(counts.where("item is not null").select(F.array("item").alias("sequence"), "n"))]
+    names = sorted(r["sequence"][0] for r in levels[0].collect())
+    code_of = {name: code for code, name in enumerate(names)}
     # An item of a frequent sequence is frequent itself.
-    times = times.join(levels[0].select(F.col("sequence")[0].alias("item")), "item", "left_semi").checkpoint()
-    while not levels[-1].isEmpty():
-        kept = found.join(levels[-1].select("sequence"), "sequence", "left_semi")
-        later = F.get(F.filter("times", lambda t: t > F.col("reached")), F.lit(0))
-        extended = kept.join(times, PATIENT).select(PATIENT, F.concat("sequence", F.array("item")).alias("sequence"), later.alias("reached"))
-        found = extended.where("reached is not null").checkpoint()
-        levels.append(frequent(found))
+    codes = spark.createDataFrame([*code_of.items()], "item string, code int")
+    items = baskets_df.select(PATIENT, ORDERED_AT, F.explode("items").alias("item")).join(F.broadcast(codes), "item")
+    history = items.groupBy(PATIENT).agg(F.array_sort(F.collect_list(F.struct(F.col(ORDERED_AT).alias("time"), "code"))).alias("history"))
+    histories = history.select(F.col("history.time").alias("times"), F.col("history.code").alias("codes")).checkpoint()
+    last = [(code,) for code in code_of.values()]
+    while last:
+        endings = defaultdict(list)
+        for sequence in last:
+            endings[sequence[:-1]].append(sequence[-1])
+        candidates = sorted((*sequence, code) for sequence in last for code in endings[sequence[1:]])
+        levels.append(frequent(histories.mapInArrow(_later_items(candidates, names), "sequence array<string>, n long")))
+        last = [tuple(code_of[name] for name in r["sequence"]) for r in levels[-1].collect()]
     whole = reduce(DataFrame.union, levels)
     return whole.select("sequence", "n_patients", (F.col("n_patients") / F.lit(float(patients or 1))).alias("support"))

@@ -5,6 +5,8 @@ import math
 import os
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -173,6 +175,26 @@ def test_long_sequences_are_complete(spark):
     assert found == {1: 3} | dict.fromkeys(range(2, 14), 2)
 
 
+def test_sequences_of_a_patient_are_not_stored(spark):
+    # All 300 patients get the same eight items in turn, and so each of 255 sequences.
+    days = [(dt.datetime(2024, 1, 1 + i), [item]) for i, item in enumerate("abcdefgh")]
+    df = spark.createDataFrame([(str(p), *day) for p in range(300) for day in days], "Patient_MRN string, Ordered_Datetime timestamp_ntz, items array<string>")
+    kept = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = {*kept.rglob("part-*")}
+    found = {tuple(r["sequence"]): r["n_patients"] for r in frequent_sequences(df).collect()}
+    assert found == {s: 300 for k in range(1, 9) for s in combinations("abcdefgh", k)}
+    assert sum(f.stat().st_size for f in {*kept.rglob("part-*")} - before) < 100_000
+
+
+def test_sequences_need_later_baskets(spark):
+    # Baskets of one time count as one, whatever their order in the table.
+    days = [(2, ["a"]), (1, ["b", "a"]), (1, ["c"]), (3, ["c"])]
+    rows = [(p, dt.datetime(2024, 1, d), items) for p in ("1", "2") for d, items in days] + [("3", dt.datetime(2024, 1, 4), ["d"])]
+    df = spark.createDataFrame(rows, "Patient_MRN string, Ordered_Datetime timestamp_ntz, items array<string>")
+    found = {"".join(r["sequence"]): r["n_patients"] for r in frequent_sequences(df, 0.5).collect()}
+    assert found == dict.fromkeys(["a", "b", "c", "aa", "ac", "ba", "bc", "ca", "cc", "aac", "bac", "cac"], 2)
+
+
 def itemsets_of(baskets, min_support=0.05):
     need = math.ceil(min_support * len(baskets))
     counts = Counter(i for b in baskets for i in b)
