@@ -1,6 +1,10 @@
 """Text reports, the lab table reader and the landing job."""
 
+import json
 import math
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +107,37 @@ def test_landing_is_partitioned_and_rerun_replaces(spark, data_dir, tmp_path):
     assert any(p.name.startswith("order_month=") for p in (tmp_path / "landed").iterdir())
 
 
+LANDING = """
+import sys
+from pyspark.sql import functions as F
+from labsift.plans.landing import OPEN_FILES_CONF, land_lab_results
+from labsift.schema import LAB_SCHEMA, ORDERED_AT
+from labsift.session import build_session
+
+log, out = sys.argv[1:]
+spark = build_session("local[1]", **{"spark.eventLog.enabled": "true", "spark.eventLog.dir": log, "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false", "spark.checkpoint.dir": out})
+time = F.expr("timestamp_ntz'2024-01-05 00:00:00' + make_ym_interval(0, cast(id % 12 as int))")
+rows = spark.range(1200).select(*[(time if c == ORDERED_AT else F.col("id").cast("string")).alias(c) for c in LAB_SCHEMA.names])
+before = spark.conf.get(OPEN_FILES_CONF)
+landed = land_lab_results(rows, out + "/landed")
+assert spark.conf.get(OPEN_FILES_CONF) == before
+spark.stop()
+"""
+
+
+def test_landing_holds_no_rows_to_sort_them(tmp_path):
+    # The months of the rows alternate. A session of its own logs the memory of its tasks.
+    log = tmp_path / "log"
+    log.mkdir()
+    root = str(Path(__file__).resolve().parents[1])
+    subprocess.run([sys.executable, "-c", LANDING, str(log), str(tmp_path)], check=True, cwd=root, timeout=120)
+    assert len([*(tmp_path / "landed").glob("order_month=*/*.parquet")]) == 12
+    events = [json.loads(line) for f in log.iterdir() if not f.name.startswith(".") for line in f.read_text().splitlines()]
+    tasks = [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    assert sum(t["Output Metrics"]["Records Written"] for t in tasks) == 1200
+    assert {t["Peak Execution Memory"] for t in tasks} == {0}
+
+
 def test_landed_table_is_managed(spark, data_dir):
     from labsift.plans import catalog
 
